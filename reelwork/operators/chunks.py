@@ -128,30 +128,87 @@ def code_positions(buf: np.ndarray, limit: int) -> np.ndarray:
     return np.flatnonzero(hit).astype(np.int64)
 
 
-def _first_code_udf(content: pd.Series, ahead: pd.Series) -> pd.Series:
-    out = []
+def _code_summary_udf(content: pd.Series, ahead: pd.Series) -> pd.DataFrame:
+    firsts, lasts, codes, nexts = [], [], [], []
     for body, extra in zip(content, ahead):
-        buf = bytes(body) + bytes(extra or b"")
-        pos = buf.find(b"\x00\x00\x01")
-        if pos + 3 >= len(buf):
-            pos = -1
-        out.append(pos if 0 <= pos < len(body) else None)
-    return pd.Series(out, dtype="Int64")
+        body = bytes(body)
+        buf = np.frombuffer(body + bytes(extra or b""), dtype=np.uint8)
+        pos = code_positions(buf, len(body))
+        if pos.size:
+            p = int(pos[-1])
+            firsts.append(int(pos[0]))
+            lasts.append(p)
+            codes.append(int(buf[p + 3]))
+            nexts.append(int(buf[p + 4]) if p + 4 < buf.shape[0] else None)
+        else:
+            firsts.append(None)
+            lasts.append(None)
+            codes.append(None)
+            nexts.append(None)
+    return pd.DataFrame(
+        {
+            "first": pd.array(firsts, dtype="Int64"),
+            "last": pd.array(lasts, dtype="Int64"),
+            "code": pd.array(codes, dtype="Int32"),
+            "next_byte": pd.array(nexts, dtype="Int32"),
+        }
+    )
 
 
-first_code_in_chunk = F.pandas_udf(_first_code_udf, T.LongType())
+code_summary = F.pandas_udf(
+    _code_summary_udf,
+    T.StructType(
+        [
+            T.StructField("first", T.LongType()),
+            T.StructField("last", T.LongType()),
+            T.StructField("code", T.IntegerType()),
+            T.StructField("next_byte", T.IntegerType()),
+        ]
+    ),
+)
 
 
-def with_next_code(framed: DataFrame) -> DataFrame:
-    """Add `first_code` (file offset of the chunk's first start code, or null) and
-    `next_code_after` (first start code of a later chunk of the same contiguous run).
+def with_code_context(framed: DataFrame) -> DataFrame:
+    """Add per-chunk start-code context computed over chunk metadata only.
+
+    first_code: file offset of the chunk's first code; next_code_after: first code
+    of a later chunk of the same run; carry_offset / carry_code / carry_next: the
+    last code of an earlier chunk of the run (its offset, code byte and the byte
+    after it), i.e. the section the chunk's first bytes belong to.
     """
-    with_first = framed.withColumn(
-        "first_code", F.col("start") + first_code_in_chunk(F.col("content"), F.col("ahead"))
+    summary = framed.withColumn("_s", code_summary(F.col("content"), F.col("ahead")))
+    meta = summary.select(
+        "file_name",
+        "start",
+        "run_id",
+        (F.col("start") + F.col("_s.first")).alias("first_code"),
+        F.when(F.col("_s.last").isNotNull(), F.struct(
+            (F.col("start") + F.col("_s.last")).alias("offset"),
+            F.col("_s.code").alias("code"),
+            F.col("_s.next_byte").alias("next_byte"),
+        )).alias("last_code"),
     )
-    later = Window.partitionBy("file_name", "run_id").orderBy("start").rowsBetween(1, UNBOUNDED_FOL)
-    nxt = with_first.select(
-        "file_name", "start", F.first("first_code", ignorenulls=True).over(later).alias("next_code_after")
+    in_run = Window.partitionBy("file_name", "run_id").orderBy("start")
+    later = in_run.rowsBetween(1, UNBOUNDED_FOL)
+    earlier = in_run.rowsBetween(UNBOUNDED_PRE, -1)
+    ctx = meta.select(
+        "file_name",
+        "start",
+        "first_code",
+        F.first("first_code", ignorenulls=True).over(later).alias("next_code_after"),
+        F.last("last_code", ignorenulls=True).over(earlier).alias("_carry"),
+    ).select(
+        "file_name",
+        "start",
+        "first_code",
+        "next_code_after",
+        F.col("_carry.offset").alias("carry_offset"),
+        F.col("_carry.code").alias("carry_code"),
+        F.col("_carry.next_byte").alias("carry_next"),
     )
-    return with_first.join(nxt, CHUNK_KEY)
+    return framed.join(ctx, CHUNK_KEY)
+
 
+def with_next_code(framed: DataFrame) -> DataFrame:
+    """Alias of with_code_context for jobs that only need next_code_after."""
+    return with_code_context(framed)

@@ -89,3 +89,38 @@ def positions(
     return out.withColumn(pos_col, (F.col("_off") + F.col("_local") - F.col("_lo")).cast("bigint")).drop(
         "_pid", "_mid", "_local", "_off", "_lo"
     )
+
+
+def running_total(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    value_col: str,
+    out_col: str = "before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Sum of `value_col` over the rows before each row of its group, distributed.
+
+    Like `positions`, the frame is range-sorted once; each partition adds the
+    totals of earlier partitions of the same group (one small row per partition
+    and group) to a running sum that never leaves the partition.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [*_cols(group_cols), *_cols(order_cols)]
+    tagged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = Window.partitionBy("_pid", *group_cols).orderBy(*_cols(order_cols)).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    totals = tagged.groupBy("_pid", *group_cols).agg(F.sum(value_col).alias("_t"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *group_cols, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    out = tagged.withColumn("_loc", F.coalesce(F.sum(value_col).over(local), F.lit(0))).join(
+        offsets, ["_pid", *group_cols]
+    )
+    return out.withColumn(out_col, (F.col("_off") + F.col("_loc")).cast("bigint")).drop("_pid", "_off", "_loc")
