@@ -154,3 +154,11 @@ def extract_frames_with_quarantine(
 
 def extract_frames(frames: DataFrame, headers: DataFrame, every: int = fr.EVERY, cap: int = fr.OUTPUT_BUDGET) -> DataFrame:
     return extract_frames_with_quarantine(frames, headers, every, cap)[0]
+
+
+def sequence_file_roundtrip(messages: DataFrame, folder: str) -> DataFrame:
+    """Write each seq_file's records (by rec_no) as one sequence file under `folder`, then read them back."""
+    from reelwork.sinks.files import read_sequence_files, write_sequence_files
+
+    names = write_sequence_files(messages, folder, "seq_file", "rec_no")
+    return read_sequence_files(messages.sparkSession, folder, names)

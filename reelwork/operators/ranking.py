@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwork.session import shared_dir
+
 SALT_BUCKETS = 64
 
 
@@ -79,6 +81,7 @@ def positions(
     )
     # The index inside a partition: monotonically_increasing_id keeps it in the low 33 bits.
     tagged = tagged.withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    shared_dir(spark)
     tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid", *group_cols).agg(F.count("*").alias("_n"), F.min("_local").alias("_lo"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -108,6 +111,7 @@ def running_total(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*_cols(group_cols), *_cols(order_cols)]
+    shared_dir(spark)
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

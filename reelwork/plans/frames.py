@@ -77,3 +77,9 @@ def export_frames(spark: SparkSession, folder: str) -> DataFrame:
 def extract_frames(spark: SparkSession, folder: str) -> DataFrame:
     headers = hd.read_header_sidecars(read_table(spark, folder, "sidecar_text"))
     return msg.extract_frames(_frames(spark, folder), headers)
+
+
+def sequence_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from reelwork.session import new_work_dir
+
+    return msg.sequence_file_roundtrip(_messages(spark, folder), new_work_dir(spark, "sequence-files"))

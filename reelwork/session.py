@@ -7,6 +7,7 @@ Library functions never create their own session; they take the caller's.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Streaming checkpoints, lineage cuts and job outputs without an explicit
-    location go below it. It must be set by the deployment; there is no
-    machine-local fallback.
+    location go below it. On a cluster it must be set by the deployment. A
+    local-mode session (one machine) without it gets a fresh temporary folder.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; pass an explicit location or set it on the session")
-    return path.rstrip("/")
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return path.rstrip("/")
+    master = spark.sparkContext.master
+    if master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="reelwork-", dir="/tmp"))
+    raise RuntimeError(f"{CHECKPOINT_CONF} is not set; pass an explicit location or set it on the session")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
