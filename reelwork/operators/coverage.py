@@ -160,3 +160,37 @@ def ingest_chunks_upsert(chunks: DataFrame) -> DataFrame:
     """The chunk table after merging deliveries: one row per (file_name, start), latest wins."""
     kept = latest_chunks(chunks)
     return kept.select(*CHUNK_KEY, "path", "length", "content", "received_at")
+
+
+# Reference SQL over `media_files` and `media_chunks` views, used to test the jobs.
+CATALOG_RECONCILE_SQL = """
+WITH cat AS (
+  SELECT coalesce(file_name, list_filter(string_split(path, '/'), lambda t: t <> '')[-1]) AS name, file_id,
+         list_filter(string_split(path, '/'), lambda t: t <> '')[-1] AS path_name, lower(trim(container)) AS container
+  FROM media_files),
+first AS (SELECT name, arg_min(file_id, file_id) AS file_id, arg_min(path_name, file_id) AS path_name,
+                 arg_min(container, file_id) AS container FROM cat GROUP BY name),
+seen AS (SELECT DISTINCT file_name AS name FROM media_chunks WHERE file_name IS NOT NULL)
+SELECT coalesce(first.name, seen.name) AS name, first.file_id, first.path_name,
+       CASE WHEN first.name IS NOT NULL AND seen.name IS NOT NULL THEN 'ok'
+            WHEN first.name IS NOT NULL THEN 'no_bytes' ELSE 'not_in_catalog' END AS status,
+       CASE WHEN first.name IS NOT NULL THEN first.path_name = first.name END AS name_matches,
+       first.container
+FROM first FULL OUTER JOIN seen ON first.name = seen.name
+"""
+
+FILE_BYTE_TOTALS_SQL = """
+WITH d AS (SELECT * FROM media_chunks WHERE file_name IS NOT NULL AND start IS NOT NULL AND content IS NOT NULL),
+per_start AS (SELECT file_name, start, count(*) AS rows, count(DISTINCT content) AS variants FROM d GROUP BY ALL),
+dl AS (SELECT file_name, CAST(sum(rows) AS BIGINT) AS deliveries, count(*) AS chunks,
+              count(*) FILTER (WHERE variants >= 2) AS conflicts FROM per_start GROUP BY file_name),
+kept AS (SELECT file_name, start, octet_length(arg_max(content, {'r': received_at, 'c': content})) AS length FROM d GROUP BY ALL),
+o AS (SELECT *, start + length AS "end",
+             max(start + length) OVER (PARTITION BY file_name ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+      FROM kept),
+s AS (SELECT file_name, CAST(sum(length) AS BIGINT) AS total_bytes, min(start) AS first_start, max("end") AS "end",
+             count(*) FILTER (WHERE start > prev_end) AS gaps, count(*) FILTER (WHERE start < prev_end) AS "overlaps"
+      FROM o GROUP BY file_name)
+SELECT dl.*, total_bytes, first_start, "end", gaps, "overlaps", gaps = 0 AND "overlaps" = 0 AND first_start = 0 AS complete
+FROM dl JOIN s USING (file_name)
+"""

@@ -209,3 +209,29 @@ def frame_size_quantiles(frames: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# Reference SQL over a `decoded_frames` view, used to test the jobs.
+FRAME_SAMPLING_SQL = """
+WITH ev AS (SELECT DISTINCT ON (file_name, chunk_start, display_no) * FROM decoded_frames),
+kept AS (SELECT * FROM ev WHERE display_no >= 4 AND display_no % 5 = 0)
+SELECT file_name, chunk_start, display_no AS decoder_frame,
+       CAST((row_number() OVER (PARTITION BY file_name, chunk_start ORDER BY display_no) - 1) * 5 AS BIGINT) AS frame_label,
+       state, payload
+FROM kept
+"""
+
+FIRST_FRAMES_PER_CHUNK_SQL = """
+WITH ev AS (SELECT DISTINCT ON (file_name, chunk_start, display_no) * FROM decoded_frames WHERE payload IS NOT NULL)
+SELECT file_name, chunk_start, display_no, CAST(idx AS INTEGER) AS idx, payload
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name, chunk_start ORDER BY display_no) - 1 AS idx FROM ev)
+WHERE idx < 12
+"""
+
+DUPLICATE_FRAME_PAYLOADS_SQL = """
+WITH ev AS (SELECT DISTINCT file_name, chunk_start, display_no, payload FROM decoded_frames WHERE payload IS NOT NULL),
+g AS (SELECT min({'f': file_name, 'c': chunk_start, 'd': display_no}) AS first, count(*) AS events,
+             CAST(octet_length(payload) AS INTEGER) AS size
+      FROM ev GROUP BY payload HAVING count(*) >= 2)
+SELECT first.f AS file_name, first.c AS chunk_start, first.d AS display_no, events, size FROM g
+"""

@@ -162,3 +162,30 @@ def sequence_file_roundtrip(messages: DataFrame, folder: str) -> DataFrame:
 
     names = write_sequence_files(messages, folder, "seq_file", "rec_no")
     return read_sequence_files(messages.sparkSession, folder, names)
+
+
+# Reference SQL over a `frame_messages` view, used to test the jobs. The label is read
+# from the hex text of the first 8 bytes, as two 32-bit halves, in two's complement.
+_LABEL_SQL = """CAST(CAST(('0x' || substr(hex(value), 1, 8))::BIGINT AS HUGEINT) * 4294967296
+  + ('0x' || substr(hex(value), 9, 8))::BIGINT
+  - CASE WHEN ('0x' || substr(hex(value), 1, 8))::BIGINT >= 2147483648 THEN CAST(18446744073709551616 AS HUGEINT) ELSE 0 END
+  AS BIGINT)"""
+
+UNPACK_FRAME_MESSAGES_SQL = f"""
+SELECT seq_file, rec_no, key, {_LABEL_SQL} AS label, unhex(substr(hex(value), 17)) AS image
+FROM frame_messages WHERE octet_length(value) >= 8
+"""
+
+MESSAGES_PER_KEY_SQL = f"""
+SELECT key, count(*) AS n, CAST(sum(octet_length(value)) AS BIGINT) AS value_bytes,
+       count(*) FILTER (WHERE octet_length(value) < 8) AS short_values,
+       count(*) - count(DISTINCT value) AS repeats,
+       min(CASE WHEN octet_length(value) >= 8 THEN {_LABEL_SQL} END) AS min_label,
+       max(CASE WHEN octet_length(value) >= 8 THEN {_LABEL_SQL} END) AS max_label
+FROM frame_messages GROUP BY key
+"""
+
+APPROX_DISTINCT_MESSAGE_KEYS_SQL = """
+SELECT seq_file, count(*) AS records, count(DISTINCT key) AS keys, count(DISTINCT value) AS "values"
+FROM frame_messages GROUP BY seq_file
+"""

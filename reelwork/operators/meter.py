@@ -167,3 +167,39 @@ def run_fps_summary(ticks: DataFrame) -> DataFrame:
         "stalls",
         (F.col("_rows") - F.col("frames")).alias("repeats"),
     )
+
+
+# Reference SQL over a `decode_ticks` view (session time zone UTC), used to test the jobs.
+THROUGHPUT_METER_SQL = """
+WITH ev AS (SELECT run_id, frame_no, min(event_ts) AS event_ts FROM decode_ticks GROUP BY run_id, frame_no),
+w AS (SELECT run_id, time_bucket(INTERVAL '500 milliseconds', event_ts) AS window_start, count(*) AS frames
+      FROM ev GROUP BY ALL),
+f AS (SELECT run_id, min(event_ts) AS first_ts FROM ev GROUP BY run_id)
+SELECT w.run_id, window_start, window_start + INTERVAL '500 milliseconds' AS window_end, frames,
+       frames / 0.5 AS fps,
+       CAST(sum(frames) OVER (PARTITION BY w.run_id ORDER BY window_start) AS BIGINT) AS cum_frames,
+       sum(frames) OVER (PARTITION BY w.run_id ORDER BY window_start)
+         / ((epoch_us(window_start + INTERVAL '500 milliseconds') - epoch_us(first_ts)) / 1e6) AS avg_fps
+FROM w JOIN f USING (run_id)
+"""
+
+RUN_FPS_SUMMARY_SQL = """
+WITH ev AS (SELECT run_id, frame_no, min(event_ts) AS ts FROM decode_ticks GROUP BY run_id, frame_no),
+o AS (SELECT *, lag(ts) OVER (PARTITION BY run_id ORDER BY frame_no) AS prev FROM ev),
+agg AS (SELECT run_id, count(*) AS frames, epoch_us(arg_min(ts, frame_no)) AS a, epoch_us(arg_max(ts, frame_no)) AS b,
+               count(*) FILTER (WHERE ts < prev) AS out_of_order,
+               count(*) FILTER (WHERE epoch_us(ts) - epoch_us(prev) > 1000000) AS stalls
+        FROM o GROUP BY run_id),
+cs AS (SELECT *, CAST((floor(b / 1e6) - floor(a / 1e6)) * 100
+                      + trunc(((b - floor(b / 1e6) * 1e6) - (a - floor(a / 1e6) * 1e6)) / 10000) AS BIGINT) AS total_cs
+       FROM agg),
+hc AS (SELECT run_id, host, count(*) AS c FROM decode_ticks WHERE host IS NOT NULL GROUP BY run_id, host),
+h AS (SELECT run_id, host FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY c DESC, host) AS r FROM hc) WHERE r = 1),
+fc AS (SELECT run_id, file_name, count(*) AS c FROM decode_ticks WHERE file_name IS NOT NULL GROUP BY run_id, file_name),
+fl AS (SELECT run_id, file_name FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY c DESC, file_name) AS r FROM fc) WHERE r = 1),
+rw AS (SELECT run_id, count(*) AS n FROM decode_ticks GROUP BY run_id)
+SELECT cs.run_id, h.host, fl.file_name, frames, total_cs,
+       CASE WHEN total_cs = 0 THEN 0.0 ELSE frames * 100.0 / total_cs END AS avg_fps,
+       out_of_order, stalls, rw.n - frames AS repeats
+FROM cs JOIN rw USING (run_id) LEFT JOIN h USING (run_id) LEFT JOIN fl USING (run_id)
+"""

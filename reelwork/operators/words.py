@@ -65,3 +65,24 @@ def line_budget_accumulation(lines: DataFrame, budget: int = LINE_BUDGET) -> Dat
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("filled", F.lit(False)).alias("filled"),
     )
+
+
+# Reference SQL of the same results over a `text_lines` view, used to test the jobs.
+WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest(regexp_split_to_array(line, '[ \t\n\r\f]+')) AS word FROM text_lines)
+WHERE word <> ''
+GROUP BY word
+"""
+
+TOP_WORDS_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM (
+  SELECT word, count(*) AS n
+  FROM (SELECT unnest(regexp_split_to_array(line, '[ \t\n\r\f]+')) AS word FROM text_lines)
+  WHERE word <> ''
+  GROUP BY word
+)
+ORDER BY n DESC, word
+LIMIT 100
+"""
