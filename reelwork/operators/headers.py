@@ -66,21 +66,32 @@ def _strip_controls(c: Column) -> Column:
 
 
 def parse_sidecars(sidecars: DataFrame) -> DataFrame:
-    """Every sidecar row with its 18 parsed values and `ok` (all 18 parse and fit)."""
-    lines = F.split(F.col("body"), r"\r\n|\r|\n")
-    rows = sidecars.withColumn("_lines", lines)
-    values = []
-    oks = []
-    for i, name in enumerate(HEADER_FIELDS):
-        text = _strip_controls(F.element_at("_lines", i + 1))
-        text = F.when(F.size("_lines") > i, text)
-        num = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-        lo, hi = (-(1 << 15), (1 << 15) - 1) if name in SHORT_FIELDS else (-(1 << 31), (1 << 31) - 1)
-        fits = num.isNotNull() & num.between(lo, hi)
-        oks.append(fits)
-        values.append(F.when(fits, num).cast("smallint" if name in SHORT_FIELDS else "int").alias(name))
-    ok = reduce(lambda a, b: a & b, oks)
-    return rows.select("file_name", "sidecar_path", "written_at", ok.alias("ok"), *values)
+    """Every sidecar row with its 18 parsed values and `ok` (all 18 parse and fit).
+
+    The first 18 lines are parsed by one array expression, so a filter on `ok`
+    pushed towards the scan repeats the parse once rather than per field.
+    """
+    n = len(HEADER_FIELDS)
+    short_from = n - len(SHORT_FIELDS)
+    lines = F.slice(F.split(F.col("body"), r"\r\n|\r|\n"), 1, n)
+
+    def parse(t: Column) -> Column:
+        text = _strip_controls(t)
+        return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+
+    def fits(x: Column, i: Column) -> Column:
+        short = i >= short_from
+        lo = F.when(short, F.lit(-(1 << 15))).otherwise(F.lit(-(1 << 31)))
+        hi = F.when(short, F.lit((1 << 15) - 1)).otherwise(F.lit((1 << 31) - 1))
+        return x.isNotNull() & x.between(lo, hi)
+
+    parsed = sidecars.select("file_name", "sidecar_path", "written_at", F.transform(lines, parse).alias("_nums"))
+    ok = (F.size("_nums") == n) & F.forall(F.transform("_nums", fits), lambda b: b)
+    values = [
+        F.element_at("_nums", i + 1).cast("smallint" if name in SHORT_FIELDS else "int").alias(name)
+        for i, name in enumerate(HEADER_FIELDS)
+    ]
+    return parsed.select("file_name", "sidecar_path", "written_at", F.coalesce(ok, F.lit(False)).alias("ok"), *values)
 
 
 def read_header_sidecars_with_quarantine(sidecars: DataFrame) -> tuple[DataFrame, DataFrame]:
