@@ -107,3 +107,67 @@ def test_line_budget(spark):
     )
     got = {r.file_name: (bytes(r.buffer), r.lines, r.filled) for r in words.line_budget_accumulation(lines, budget=9).collect()}
     assert got == {"f": (b"abc\nde\nfg", 2, True), "g": (b"x\n", 1, False)}
+
+
+def _brute_corrupt(data: bytes, rules: list[dict]) -> bytes:
+    """Bit-by-bit fault injection over a whole file, for comparison with the chunked form."""
+    out = bytearray(data)
+    codes = []  # (offset, section code) of every start code; code -1 when no byte follows it
+    for o in range(len(data) - 3):
+        if data[o : o + 3] == b"\x00\x00\x01":
+            codes.append((o, (data[o + 3] << 4) | (data[o + 4] >> 4) if o + 4 < len(data) else -1))
+    for rule in rules:
+        current = None
+        k = 0
+        for o in range(len(data)):
+            while k < len(codes) and codes[k][0] <= o:
+                current = codes[k]
+                k += 1
+            if current is None or not rule["code_lo"] <= current[1] <= rule["code_hi"]:
+                continue
+            for j in range(8):
+                bit = 8 * (o - current[0]) + j
+                if bit < rule["bit_lo"] or (rule["bit_hi"] is not None and bit > rule["bit_hi"]):
+                    continue
+                u = corruption.uniform(rule["seed"], rule["rule_no"], np.array([8 * o + j], dtype=np.int64))[0]
+                drawn = u < rule["p"]
+                weight = 0x80 >> j
+                if rule["kind"] == "xor":
+                    out[o] ^= weight if drawn else 0
+                else:
+                    out[o] = (out[o] | weight) if drawn else (out[o] & ~weight & 0xFF)
+    return bytes(out)
+
+
+def _chunked_corrupt(data: bytes, size: int, rules: list[dict]) -> bytes:
+    pieces = []
+    carry = None
+    for start in range(0, len(data), size):
+        body = data[start : start + size]
+        buf = np.frombuffer(data[start : start + size + 8], dtype=np.uint8)
+        sections = corruption.chunk_sections(buf, len(body), start, carry)
+        pieces.append(corruption.corrupt_chunk(body, start, sections, rules))
+        codes, coffs, _, _ = sections
+        if codes.size:
+            carry = (int(coffs[-1]), int(codes[-1]))
+    return b"".join(pieces)
+
+
+def test_chunked_corruption_equals_bit_by_bit_form():
+    # made-up stream: junk, codes that straddle cuts, a long section with no code, a code at the very end
+    rng = np.random.default_rng(7)
+    body = bytes(rng.integers(0, 256, 40, dtype=np.uint8))
+    data = (
+        b"\x11\x22" + b"\x00\x00\x01\xb3\x50" + body + b"\x00\x00\x01\x00\x10" + bytes(300)
+        + b"\x00\x00\x00\x01\xb8\x90" + body + b"\x00\x00\x01\xb5"
+    )
+    rules = [
+        {"rule_no": 1, "kind": "xor", "p": 0.4, "code_lo": 0, "code_hi": 4095, "bit_lo": 0, "bit_hi": None, "seed": 5},
+        {"rule_no": 2, "kind": "replace", "p": 0.5, "code_lo": 0xB30, "code_hi": 0xB3F, "bit_lo": 35, "bit_hi": 77, "seed": 5},
+        {"rule_no": 3, "kind": "replace", "p": 1.0, "code_lo": 0x000, "code_hi": 0x00F, "bit_lo": 32, "bit_hi": None, "seed": 5},
+        {"rule_no": 4, "kind": "xor", "p": 0.0, "code_lo": 0xB80, "code_hi": 0xB8F, "bit_lo": 0, "bit_hi": 9, "seed": 5},
+    ]
+    want = _brute_corrupt(data, rules)
+    assert want != data
+    for size in (1, 3, 7, 16, 100, len(data)):
+        assert _chunked_corrupt(data, size, rules) == want, size
