@@ -1,0 +1,21 @@
+"""Broadcast a lookup side only when its size is known to be small.
+
+A catalog or rule table usually fits in every executor's memory, but it grows
+with the number of files. The row count of the lookup side is checked first
+(a job over that table alone, stopping one row past the limit); above the limit
+the join is left to Spark's shuffle join, and AQE may still broadcast it when
+runtime statistics show it is small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`side` marked for broadcast when it has at most `max_rows` rows, else unchanged."""
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
