@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelwork.operators.scan import exclusive_scan, exclusive_scans
+
 CHUNK_KEY = ["file_name", "start"]
-UNBOUNDED_PRE = Window.unboundedPreceding
-UNBOUNDED_FOL = Window.unboundedFollowing
 
 # Read-ahead large enough for any header a chunk-local parser needs to finish:
 # a whole 188-byte transport packet, a pack header with stuffing, a PES header.
@@ -54,51 +54,73 @@ def latest_chunks(chunks: DataFrame) -> DataFrame:
     )
 
 
-def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD, ahead_hops: int = AHEAD_HOPS) -> DataFrame:
-    """Metadata per kept chunk: contiguous run, run bounds, file completeness, read-ahead bytes.
+def read_ahead(spans: DataFrame, heads: DataFrame, ahead_bytes: int = DEFAULT_AHEAD, ahead_hops: int = AHEAD_HOPS) -> DataFrame:
+    """Up to `ahead_bytes` bytes that follow each chunk without a missing range.
 
-    Columns: file_name, start, end, run_id, run_start, run_end, file_end,
-    file_complete (one run from offset 0), ahead (up to `ahead_bytes` bytes that
-    follow the chunk without a missing range, gathered from at most `ahead_hops`
-    following chunks). Overlapping chunks do not extend a run's read-ahead.
+    `spans` has (file_name, start, end, next_start), next_start being the start of
+    the next chunk in start order; `heads` has (file_name, start, head). Each hop
+    joins the next chunk by its start and appends its head when it begins exactly
+    where the bytes gathered so far end; an overlapping or distant next chunk ends
+    the read-ahead. Only chunk metadata and heads are joined, never content.
     """
-    meta = kept.select(
+    nodes = spans.join(heads, CHUNK_KEY).select(
         "file_name",
-        "start",
-        (F.col("start") + F.col("length")).alias("end"),
-        F.substring("content", 1, ahead_bytes).alias("head"),
-    )
-    by_file = Window.partitionBy("file_name").orderBy("start")
-    prev_end = F.max("end").over(by_file.rowsBetween(UNBOUNDED_PRE, -1))
-    meta = meta.withColumn(
-        "run_id",
-        F.sum(F.when(prev_end.isNull() | (F.col("start") > prev_end), 1).otherwise(0)).over(
-            by_file.rowsBetween(UNBOUNDED_PRE, 0)
-        ),
+        F.col("start").alias("_nxt"),
+        F.col("end").alias("_nend"),
+        F.col("next_start").alias("_nnext"),
+        F.col("head").alias("_nhead"),
     )
-    whole_file = Window.partitionBy("file_name")
-    by_run = Window.partitionBy("file_name", "run_id")
-    following = F.collect_list(F.struct("start", "end", "head")).over(
-        by_run.orderBy("start").rowsBetween(1, ahead_hops)
+    acc = spans.select(
+        "file_name",
+        "start",
+        F.col("end").alias("_pos"),
+        F.col("next_start").alias("_nxt"),
+        F.lit(b"").cast("binary").alias("_buf"),
     )
-    init = F.struct(F.col("end").alias("pos"), F.lit(b"").cast("binary").alias("buf"))
+    for _ in range(ahead_hops):
+        full = F.octet_length("_buf") >= ahead_bytes
+        acc = acc.withColumn("_nxt", F.when(~full, F.col("_nxt"))).join(nodes, ["file_name", "_nxt"], "left")
+        joins = F.col("_nhead").isNotNull() & (F.col("_nxt") == F.col("_pos"))
+        acc = acc.select(
+            "file_name",
+            "start",
+            F.when(joins, F.col("_nend")).otherwise(F.lit(-1)).alias("_pos"),
+            F.when(joins, F.col("_nnext")).alias("_nxt"),
+            F.when(joins, F.concat("_buf", "_nhead")).otherwise(F.col("_buf")).alias("_buf"),
+        )
+    return acc.select("file_name", "start", F.substring("_buf", 1, ahead_bytes).alias("ahead"))
 
-    def merge(acc, nxt):
-        joined = F.struct(nxt["end"].alias("pos"), F.concat(acc["buf"], nxt["head"]).alias("buf"))
-        stop = F.struct(F.lit(-1).cast("bigint").alias("pos"), acc["buf"].alias("buf"))
-        return F.when(nxt["start"] == acc["pos"], joined).otherwise(stop)
 
-    ahead = F.aggregate(following, init, merge, lambda acc: F.substring(acc["buf"], 1, ahead_bytes))
-    return meta.select(
-        "file_name",
-        "start",
-        "end",
-        "run_id",
-        F.min("start").over(by_run).alias("run_start"),
-        F.max("end").over(by_run).alias("run_end"),
-        F.max("end").over(whole_file).alias("file_end"),
-        ((F.max("run_id").over(whole_file) == 1) & (F.min("start").over(whole_file) == 0)).alias("file_complete"),
-        ahead.alias("ahead"),
+def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD, ahead_hops: int = AHEAD_HOPS) -> DataFrame:
+    """Metadata per kept chunk: contiguous run, run bounds, file completeness, read-ahead bytes.
+
+    Columns: file_name, start, end, run_id (start of the chunk's contiguous run),
+    run_start, run_end, file_end, file_complete (one run from offset 0), ahead (up
+    to `ahead_bytes` bytes that follow the chunk without a missing range, gathered
+    from at most `ahead_hops` following chunks). Overlapping chunks do not extend a
+    run's read-ahead.
+
+    Ordered questions use the two-level scan, and run and file bounds are plain
+    aggregates, so a file holding many chunks is not handled by one task.
+    """
+    spans = kept.select("file_name", "start", (F.col("start") + F.col("length")).alias("end"))
+    spans = exclusive_scans(spans, ["file_name"], "start", [("end", "max", "_prev_end"), ("start", "next", "next_start")])
+    opens = F.col("_prev_end").isNull() | (F.col("start") > F.col("_prev_end"))
+    spans = spans.withColumn("_opens", opens)
+    spans = exclusive_scan(spans, ["file_name"], "start", F.when(F.col("_opens"), F.col("start")), "last", "_run_before")
+    spans = spans.withColumn("run_id", F.when(F.col("_opens"), F.col("start")).otherwise(F.col("_run_before")))
+    runs = spans.groupBy("file_name", "run_id").agg(F.min("start").alias("run_start"), F.max("end").alias("run_end"))
+    files = spans.groupBy("file_name").agg(
+        F.max("end").alias("file_end"),
+        ((F.count_if("_opens") == 1) & (F.min("start") == 0)).alias("file_complete"),
+    )
+    heads = kept.select("file_name", "start", F.substring("content", 1, ahead_bytes).alias("head"))
+    ahead = read_ahead(spans.select("file_name", "start", "end", "next_start"), heads, ahead_bytes, ahead_hops)
+    return (
+        spans.join(runs, ["file_name", "run_id"])
+        .join(files, "file_name")
+        .join(ahead, CHUNK_KEY)
+        .select("file_name", "start", "end", "run_id", "run_start", "run_end", "file_end", "file_complete", "ahead")
     )
 
 
@@ -188,15 +210,8 @@ def with_code_context(framed: DataFrame) -> DataFrame:
             F.col("_s.next_byte").alias("next_byte"),
         )).alias("last_code"),
     )
-    in_run = Window.partitionBy("file_name", "run_id").orderBy("start")
-    later = in_run.rowsBetween(1, UNBOUNDED_FOL)
-    earlier = in_run.rowsBetween(UNBOUNDED_PRE, -1)
-    ctx = meta.select(
-        "file_name",
-        "start",
-        "first_code",
-        F.first("first_code", ignorenulls=True).over(later).alias("next_code_after"),
-        F.last("last_code", ignorenulls=True).over(earlier).alias("_carry"),
+    ctx = exclusive_scans(
+        meta, ["file_name", "run_id"], "start", [("first_code", "next", "next_code_after"), ("last_code", "last", "_carry")]
     ).select(
         "file_name",
         "start",
