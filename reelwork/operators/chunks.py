@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelwork.operators.scan import exclusive_scan, exclusive_scans
+from reelwork.operators.scan import exclusive_scan, exclusive_scans, materialize, two_levels
 
 CHUNK_KEY = ["file_name", "start"]
 
@@ -91,6 +91,46 @@ def read_ahead(spans: DataFrame, heads: DataFrame, ahead_bytes: int = DEFAULT_AH
     return acc.select("file_name", "start", F.substring("_buf", 1, ahead_bytes).alias("ahead"))
 
 
+def _window_layout(kept: DataFrame, ahead_bytes: int, ahead_hops: int) -> DataFrame:
+    """`chunk_layout` with windows per file, for inputs whose files hold few chunks."""
+    meta = kept.select(
+        "file_name",
+        "start",
+        (F.col("start") + F.col("length")).alias("end"),
+        F.substring("content", 1, ahead_bytes).alias("head"),
+    )
+    by_file = Window.partitionBy("file_name").orderBy("start")
+    prev_end = F.max("end").over(by_file.rowsBetween(Window.unboundedPreceding, -1))
+    opens = prev_end.isNull() | (F.col("start") > prev_end)
+    meta = meta.withColumn("_opens", opens).withColumn(
+        "run_id", F.max(F.when(F.col("_opens"), F.col("start"))).over(by_file.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    whole_file = Window.partitionBy("file_name")
+    by_run = Window.partitionBy("file_name", "run_id")
+    following = F.collect_list(F.struct("start", "end", "head")).over(
+        by_run.orderBy("start").rowsBetween(1, ahead_hops)
+    )
+    init = F.struct(F.col("end").alias("pos"), F.lit(b"").cast("binary").alias("buf"))
+
+    def merge(acc, nxt):
+        joined = F.struct(nxt["end"].alias("pos"), F.concat(acc["buf"], nxt["head"]).alias("buf"))
+        stop = F.struct(F.lit(-1).cast("bigint").alias("pos"), acc["buf"].alias("buf"))
+        return F.when(nxt["start"] == acc["pos"], joined).otherwise(stop)
+
+    ahead = F.aggregate(following, init, merge, lambda acc: F.substring(acc["buf"], 1, ahead_bytes))
+    return meta.select(
+        "file_name",
+        "start",
+        "end",
+        "run_id",
+        F.min("start").over(by_run).alias("run_start"),
+        F.max("end").over(by_run).alias("run_end"),
+        F.max("end").over(whole_file).alias("file_end"),
+        ((F.count_if("_opens").over(whole_file) == 1) & (F.min("start").over(whole_file) == 0)).alias("file_complete"),
+        ahead.alias("ahead"),
+    )
+
+
 def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD, ahead_hops: int = AHEAD_HOPS) -> DataFrame:
     """Metadata per kept chunk: contiguous run, run bounds, file completeness, read-ahead bytes.
 
@@ -101,22 +141,34 @@ def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD, ahead_hops:
     run's read-ahead.
 
     Ordered questions use the two-level scan, and run and file bounds are plain
-    aggregates, so a file holding many chunks is not handled by one task.
+    aggregates, so a file holding many chunks is not handled by one task. Inside
+    a `scan.sized_by` block whose files are small, per-file windows are used.
     """
-    spans = kept.select("file_name", "start", (F.col("start") + F.col("length")).alias("end"))
+    if not two_levels():
+        return _window_layout(kept, ahead_bytes, ahead_hops)
+    meta = materialize(
+        kept.select(
+            "file_name",
+            "start",
+            (F.col("start") + F.col("length")).alias("end"),
+            F.substring("content", 1, ahead_bytes).alias("head"),
+        )
+    )
+    spans = meta.select("file_name", "start", "end")
     spans = exclusive_scans(spans, ["file_name"], "start", [("end", "max", "_prev_end"), ("start", "next", "next_start")])
     opens = F.col("_prev_end").isNull() | (F.col("start") > F.col("_prev_end"))
     spans = spans.withColumn("_opens", opens)
     spans = exclusive_scan(spans, ["file_name"], "start", F.when(F.col("_opens"), F.col("start")), "last", "_run_before")
     spans = spans.withColumn("run_id", F.when(F.col("_opens"), F.col("start")).otherwise(F.col("_run_before")))
+    spans = materialize(spans.select("file_name", "start", "end", "next_start", "_opens", "run_id"))
     runs = spans.groupBy("file_name", "run_id").agg(F.min("start").alias("run_start"), F.max("end").alias("run_end"))
     files = spans.groupBy("file_name").agg(
         F.max("end").alias("file_end"),
         ((F.count_if("_opens") == 1) & (F.min("start") == 0)).alias("file_complete"),
     )
-    heads = kept.select("file_name", "start", F.substring("content", 1, ahead_bytes).alias("head"))
+    heads = meta.select("file_name", "start", "head")
     ahead = read_ahead(spans.select("file_name", "start", "end", "next_start"), heads, ahead_bytes, ahead_hops)
-    return (
+    return materialize(
         spans.join(runs, ["file_name", "run_id"])
         .join(files, "file_name")
         .join(ahead, CHUNK_KEY)
@@ -211,7 +263,7 @@ def with_code_context(framed: DataFrame) -> DataFrame:
         )).alias("last_code"),
     )
     ctx = exclusive_scans(
-        meta, ["file_name", "run_id"], "start", [("first_code", "next", "next_code_after"), ("last_code", "last", "_carry")]
+        materialize(meta), ["file_name", "run_id"], "start", [("first_code", "next", "next_code_after"), ("last_code", "last", "_carry")]
     ).select(
         "file_name",
         "start",

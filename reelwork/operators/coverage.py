@@ -9,11 +9,12 @@ extra join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwork.operators.chunks import CHUNK_KEY, framed_chunks, latest_chunks
 from reelwork.operators.frames import join_bytes
+from reelwork.operators.scan import exclusive_scan
 
 RECHUNK_SIZE = 65_536
 SPLIT_SIZE = 1_000_000
@@ -35,9 +36,8 @@ def file_byte_totals(chunks: DataFrame) -> DataFrame:
         F.count_if(F.col("_variants") >= 2).cast("bigint").alias("conflicts"),
     )
     kept = latest_chunks(chunks).select("file_name", "start", (F.col("start") + F.col("length")).alias("end"), "length")
-    order = Window.partitionBy("file_name").orderBy("start")
-    prev_end = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = kept.select(
+    prev_end = F.col("_prev_end")
+    flagged = exclusive_scan(kept, ["file_name"], "start", "end", "max", "_prev_end").select(
         "file_name", "start", "end", "length",
         (F.col("start") > prev_end).alias("_gap"),
         (F.col("start") < prev_end).alias("_overlap"),

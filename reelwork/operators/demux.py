@@ -20,6 +20,7 @@ from reelwork.operators.containers import (
     walk_container,
 )
 from reelwork.operators.lookup import broadcast_if_small
+from reelwork.operators.scan import exclusive_scan
 from reelwork.operators.syntax import with_previous
 
 MAX_PTS_STEP = 90_000
@@ -38,9 +39,8 @@ def carry_last(rows: DataFrame, value: str, out: str) -> DataFrame:
     per_chunk = rows.groupBy("file_name", "chunk_start").agg(
         F.max_by(value, F.when(F.col(value).isNotNull(), F.col("offset"))).alias("_chunk_last")
     )
-    chunk_order = Window.partitionBy("file_name").orderBy("chunk_start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(
-        "file_name", "chunk_start", F.last("_chunk_last", ignorenulls=True).over(chunk_order).alias("_carried")
+    carried = exclusive_scan(per_chunk, ["file_name"], "chunk_start", "_chunk_last", "last", "_carried").select(
+        "file_name", "chunk_start", "_carried"
     )
     joined = rows.withColumn("_local", local).join(carried, ["file_name", "chunk_start"], "left")
     return joined.withColumn(out, F.coalesce("_local", "_carried")).drop("_local", "_carried")
@@ -51,9 +51,8 @@ def bytes_before(rows: DataFrame, size: str, out: str) -> DataFrame:
     in_chunk = Window.partitionBy("file_name", "chunk_start").orderBy("offset")
     local = F.coalesce(F.sum(size).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     per_chunk = rows.groupBy("file_name", "chunk_start").agg(F.sum(size).alias("_t"))
-    chunk_order = Window.partitionBy("file_name").orderBy("chunk_start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(
-        "file_name", "chunk_start", F.coalesce(F.sum("_t").over(chunk_order), F.lit(0)).alias("_before")
+    carried = exclusive_scan(per_chunk, ["file_name"], "chunk_start", "_t", "sum", "_sum").select(
+        "file_name", "chunk_start", F.coalesce("_sum", F.lit(0)).alias("_before")
     )
     joined = rows.withColumn("_local", local).join(carried, ["file_name", "chunk_start"])
     return joined.withColumn(out, (F.col("_before") + F.col("_local")).cast("bigint")).drop("_local", "_before")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwork.operators import coverage
+from reelwork.plans.sizing import sized_by_chunks
 from reelwork.sources import read_table
 
 
+@sized_by_chunks
 def file_byte_totals(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.file_byte_totals(read_table(spark, folder, "media_chunks"))
 
@@ -16,10 +18,12 @@ def catalog_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.catalog_reconcile(read_table(spark, folder, "media_files"), read_table(spark, folder, "media_chunks"))
 
 
+@sized_by_chunks
 def rechunk_files(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.rechunk_files(read_table(spark, folder, "media_chunks"))
 
 
+@sized_by_chunks
 def split_files(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.split_files(read_table(spark, folder, "media_chunks"))
 

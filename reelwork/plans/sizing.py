@@ -1,0 +1,28 @@
+"""Jobs over the chunk table size their ordered scans from the table itself.
+
+Before a job builds its plan, one aggregate over the chunk table's `file_name`
+column finds the file with the most chunk rows. If every file is small enough
+for one task, per-file scans use plain windows; otherwise they use two levels
+(see `reelwork.operators.scan`).
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwork.operators.scan import sized_by
+from reelwork.sources import read_table
+
+
+def sized_by_chunks(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Build `job`'s plan inside `sized_by` of the folder's chunk table."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        with sized_by(read_table(spark, folder, "media_chunks")):
+            return job(spark, folder)
+
+    return run

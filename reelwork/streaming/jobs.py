@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwork.operators import chunks as ch
 from reelwork.operators import demux, meter, words
+from reelwork.operators.scan import sized_by
 
 LATE_AFTER = "15 minutes"
 
@@ -156,7 +157,8 @@ def demux_transport_stream_stream(spark: SparkSession, chunks_path: str, files_p
         table.upsert(batch, batch_id)
         touched = batch.select("file_name").where(F.col("file_name").isNotNull()).distinct()
         current = table.read().join(touched, "file_name", "left_semi")
-        rows = demux.demux_transport_stream(current, files)
+        with sized_by(current):
+            rows = demux.demux_transport_stream(current, files)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(out_root)
 
     _run(_stream(spark, chunks_path).writeStream.foreachBatch(process), os.path.join(work_dir, "checkpoint"))

@@ -35,3 +35,29 @@ def test_two_levels_equal_one(rows, op, span):
     got = exclusive_scan(rows, ["g"], "start", "v", op, "out", span=span)
     key = ["g", "start", "v", "out"]
     assert sorted(got.select(*key).collect()) == sorted(want.select(*key).collect())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "reelwork.plans.streams:start_code_index",
+        "reelwork.plans.streams:stream_event_log",
+        "reelwork.plans.containers:demux_transport_stream",
+        "reelwork.plans.containers:demux_program_stream",
+        "reelwork.plans.files:file_byte_totals",
+        "reelwork.plans.faults:corrupt_streams",
+    ],
+)
+def test_chunk_jobs_agree_on_one_and_two_levels(spark, sf01, monkeypatch, job):
+    import importlib
+
+    from reelwork.operators import scan
+
+    module, name = job.split(":")
+    fn = getattr(importlib.import_module(module), name)
+    one = fn(spark, sf01).collect()
+    # force two levels with buckets smaller than a chunk, so every file spans many buckets
+    monkeypatch.setattr(scan, "SMALL_GROUP_ROWS", -1)
+    monkeypatch.setattr(scan, "ORDER_BUCKET_BYTES", 3000)
+    two = fn(spark, sf01).collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, two))
