@@ -1,14 +1,14 @@
 """Duplicate lines across documents, also with one character more, less or changed.
 
 Two lines are within one edit exactly when one variant is common to both: the line
-with one character replaced by a mark, or the line with one character left out and the
-other line as it is. Every line emits its variants as hashed keys, equal keys are joined,
-and the earliest line of each key is kept after the edit distance is checked.
-
-Lines without any partner need no variants: an edit leaves the first or the second half
-of a line as it was, so only lines that share a half (and its place) with another
-distinct line go on. A variant's hash is made from hashes of the blocks around the
-edited one, so a line of n characters costs about n * sqrt(n).
+with one character taken out at the same place, or the line with one character taken out
+and the other line as it is. Lines emit their variants as hashed keys, equal keys are
+joined, and the earliest line of each key is kept after the edit distance is checked.
+
+Most lines have no partner, so variants are made where one is possible only. An edit
+leaves one half of a line as it was: lines whose halves both occur nowhere else are
+done. It also leaves all parts but one as they were: of the others, those parts emit
+variants outside which another line is the same.
 """
 
 from __future__ import annotations
@@ -20,56 +20,60 @@ from reelwork.session import shared_dir
 
 #: Shorter lines (brackets, rules, blank lines) structure a text and are never removed.
 MIN_CHARS = 20
+#: Parts of a line between the halves and the single characters.
+PARTS = 8
 LINES, KEPT = "_lines_of_text", "_lines_kept"
 
 
-def pair_hash(*parts: Column) -> Column:
-    """128 bits as two longs."""
-    return F.struct(F.xxhash64(*parts).alias("x"), F.xxhash64(F.lit(1), *parts).alias("y"))
-
-
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line) of all lines long enough to compare, trimmed and in lower case."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     return lines.select("doc_id", "line_no", F.lower(F.trim("raw")).alias("line")).where(F.length("line") >= MIN_CHARS)
 
 
-def half_keys(line: Column) -> Column:
+def half_keys(line: Column) -> list[Column]:
     """Keys of both halves, cut for the line's own length and for a line with one character more."""
     size = F.length(line)
     keys = []
     for total in (size, size + 1):
         head = F.floor(total / 2).cast("int")
         keys += [F.xxhash64(total, F.lit(0), F.substring(line, F.lit(1), head)), F.xxhash64(total, F.lit(1), F.substring(line, size - (total - head) + 1, total - head))]
-    return F.array(*keys)
+    return keys
 
 
-def variant_keys(line: str) -> str:
-    """SQL for all variant keys of a line: (key, kind), where kind is 'changed', 'left out' or, for the line itself against longer ones, 'whole'.
+def parts_of(line: str, missing: int) -> str:
+    """SQL for the parts of a line, cut as for a line with `missing` characters more: what surrounds each part as a hash, and the part.
 
-    For a target length n, block b covers the characters b * w + 1 to (b + 1) * w with
-    w = ceil(sqrt(n)); what stands before and after it is hashed once for each block.
+    The missing character is taken to be inside each part in turn.
     """
-    blocks = """transform(sequence(0, cast(ceil({n} / ceil(sqrt({n}))) as int) - 1), b -> named_struct(
-        'b', b,
-        'around', xxhash64({n}, b, substring({line}, 1, b * cast(ceil(sqrt({n})) as int)), '|', substring({line}, least((b + 1) * cast(ceil(sqrt({n})) as int), {n}) + 1 - {short})),
-        'inner', substring({line}, b * cast(ceil(sqrt({n})) as int) + 1, least(cast(ceil(sqrt({n})) as int), {n} - b * cast(ceil(sqrt({n})) as int)) - {short})))"""
-    own = blocks.format(line=line, n=f"length({line})", short=0)
-    longer = blocks.format(line=line, n=f"(length({line}) + 1)", short=1)
-    edit = "concat(substring(k.inner, 1, i - 1), substring(k.inner, i + 1))"
-    return f"""concat(
-        flatten(transform({own}, k -> transform(sequence(1, length(k.inner)), i -> named_struct('key', xxhash64(k.around, 'changed', i, {edit}), 'kind', 'changed')))),
-        flatten(transform({own}, k -> transform(sequence(1, length(k.inner)), i -> named_struct('key', xxhash64(k.around, 'left out', {edit}), 'kind', 'left out')))),
-        transform({longer}, k -> named_struct('key', xxhash64(k.around, 'left out', k.inner), 'kind', 'whole')))"""
-
-
-def repeated_near(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    n = f"(length({line}) + {missing})"
+    width = f"cast(ceil({n} / {PARTS}) as int)"
+    return f"""transform(sequence(0, cast(ceil({n} / {width}) as int) - 1), b -> named_struct(
+        'around', xxhash64({n}, b, substring({line}, 1, b * {width}), '|', substring({line}, least((b + 1) * {width}, {n}) + 1 - {missing})),
+        'inner', substring({line}, b * {width} + 1, least({width}, {n} - b * {width}) - {missing}),
+        'whole', {missing} = 1))"""
+
+
+#: Keys of a part: with each character taken out, told by its place (changed) or not (left out); as it is, for longer lines.
+VARIANTS = """if(whole, array(named_struct('key', xxhash64(around, 'left out', inner), 'kind', 'whole')),
+    flatten(transform(sequence(1, length(inner)), i -> array(
+        named_struct('key', xxhash64(around, 'changed', i, concat(substring(inner, 1, i - 1), substring(inner, i + 1))), 'kind', 'changed'),
+        named_struct('key', xxhash64(around, 'left out', concat(substring(inner, 1, i - 1), substring(inner, i + 1))), 'kind', 'left out')))))"""
+
+
+def with_partner(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key another row has too."""
+    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key)
+
+
+def repeated_near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(doc_id, line_no) of distinct lines that are one edit away from an earlier distinct line."""
-    halves = distinct.select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("lo"), F.max("hash").alias("hi")).where("lo <> hi").select("half")
-    likely = halves.join(shared, "half").select("hash").distinct().join(distinct, "hash").select("first.doc_id", "first.line_no")
-    texts = lines.join(likely.distinct(), ["doc_id", "line_no"]).distinct().select(F.struct("doc_id", "line_no").alias("at"), "line").checkpoint()
-    keys = texts.select("at", F.explode(F.expr(variant_keys("line"))).alias("v")).select("at", "v.key", "v.kind")
+    halves = distinct.select("first.doc_id", "first.line_no", F.explode(F.array(*[f"half{k}" for k in range(4)])).alias("half"))
+    likely = with_partner(halves, "half").select("doc_id", "line_no").distinct().checkpoint()
+    few = docs.select("doc_id", "text").join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = lines_of(few).join(likely, ["doc_id", "line_no"]).distinct().select(F.struct("doc_id", "line_no").alias("at"), "line").checkpoint()
+    parts = texts.select("at", F.expr(f"inline(concat({parts_of('line', 0)}, {parts_of('line', 1)}))"))
+    keys = with_partner(parts, "around").select("at", F.expr(f"inline({VARIANTS})"))
     firsts = keys.groupBy("key").agg(F.min("at").alias("first"), F.min(F.when(F.col("kind") == "whole", F.col("at"))).alias("shorter"), F.max("at").alias("last")).where("first <> last")
     # lines changed in one place are all near each other; with one character left out they are near the shorter line only
     other = F.when(F.col("kind") == "left out", F.col("shorter")).otherwise(F.col("first"))
@@ -87,10 +91,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Letter case and blanks at the ends of a line do not count.
     """
     shared_dir(docs.sparkSession)  # sets the folder of checkpoints
-    lines = lines_of(docs)
-    hashed = lines.select("doc_id", "line_no", pair_hash(F.col("line")).alias("hash"), half_keys(F.col("line")).alias("halves"))
-    distinct = hashed.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("halves").alias("halves")).checkpoint()
-    near = repeated_near(lines, distinct)
+    line = F.col("line")
+    hashed = lines_of(docs).select("doc_id", "line_no", F.xxhash64(line).alias("x"), F.xxhash64(F.lit(1), line).alias("y"), *[h.alias(f"half{k}") for k, h in enumerate(half_keys(line))])
+    distinct = hashed.groupBy("x", "y").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), *[F.first(f"half{k}").alias(f"half{k}") for k in range(4)]).drop("x", "y").checkpoint()
+    near = repeated_near(docs, distinct)
     kept = distinct.select("first.doc_id", "first.line_no").join(near, ["doc_id", "line_no"], "left_anti")
     kept = kept.groupBy("doc_id").agg(F.collect_set("line_no").alias(KEPT))
     rest = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
