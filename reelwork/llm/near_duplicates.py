@@ -1,10 +1,10 @@
 """Near-duplicate documents by consistent weighted sampling over TF-IDF word shingles.
 
-Samples are grouped into bands. Texts that agree on a whole band are neighbours in one
-bucket; each is compared with those just before it there, so the work grows with the
-number of texts and not with the square of a bucket. Candidates whose samples disagree
-too much are dropped, the others are verified on the whole texts. Verified links are
-joined to classes.
+Samples are grouped into bands, and texts that agree on a whole band share a bucket.
+First each text is compared with the first one of each of its buckets. Then those that
+are neighbours in a bucket but not yet in one class are compared with each other. So the
+work grows with the number of texts and not with the square of a bucket. Candidates whose
+samples disagree too much are dropped, the others are verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from reelwork.llm.weighted_sampling import BANDS, COUNTER_BITS, IDF, ROWS, TF, S
 from reelwork.session import shared_dir
 
 SIMILARITY = 0.8
-#: Texts before a text in a bucket with which it is compared, besides the first one.
-NEIGHBOURS = 8
+#: Texts of other classes, among so many before a text in a bucket, with which it is compared.
+NEIGHBOURS = 16
 #: Share of equal samples below which a pair is dropped: four standard deviations under the least weighted similarity.
 LEAST_AGREEMENT = 0.5
 COUNTERS_IN_ROW = 256
@@ -90,49 +90,48 @@ def signatures(docs: DataFrame, frequency: Broadcast) -> DataFrame:
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def bucket_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids from rows (key, id): each id with the first one of its bucket and with NEIGHBOURS before it.
+def bucket_pairs(members: DataFrame, neighbours: int) -> DataFrame:
+    """Pairs (a, b) of ids of different classes from rows (key, id, class_id).
 
-    Rows are dealt out by ranges of (key, id), so that a large bucket spreads over many
-    tasks. The first id of a bucket in each task is linked to the one in the task before.
+    Each id is paired with the first one of its bucket, or, if `neighbours` is given,
+    with those of so many before it. Rows are dealt out by ranges of (key, id), so that a
+    large bucket spreads over many tasks. The first id that each task sees of a bucket
+    is paired with the first one of all.
     """
     kind = members.schema["id"].dataType
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("key", T.LongType())])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: list[pa.Array] = [pa.array([], pa.int64())] * 2
-        begun = False
+        before = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = pa.concat_arrays([before[0].cast(batch.column(0).type), batch.column(0)])
-            ids = pa.concat_arrays([before[1].cast(batch.column(1).type), batch.column(1)])
-            old, plain = len(before[0]), keys.to_numpy()
+            rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks().to_batches()[0]
+            old = 0 if before is None else before.num_rows
+            keys, ids, classes = rows.columns
+            plain, (_, label) = keys.to_numpy(), np.unique(classes.to_numpy(zero_copy_only=False), return_inverse=True)
             opens = np.append(True, plain[1:] != plain[:-1])
             head = np.maximum.accumulate(np.where(opens, np.arange(len(plain)), 0))
             new = np.arange(old, len(plain))
-            a = [new] + [new[new >= k] for k in range(1, NEIGHBOURS + 1)]
-            b = [head[new]] + [new[new >= k] - k for k in range(1, NEIGHBOURS + 1)]
-            a, b = np.concatenate(a), np.concatenate(b)
-            good = (plain[a] == plain[b]) & (a != b)
+            shifts = [(new[new >= k], new[new >= k] - k) for k in range(1, neighbours + 1)] or [(new, head[new])]
+            a, b = (np.concatenate(side) for side in zip(*shifts))
+            good = (plain[a] == plain[b]) & (label[a] != label[b])
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[good])), ids.take(pa.array(b[good])), pa.nulls(int(good.sum()), pa.int64())], schema.names)
-            edges = [k for k in {0 if not begun else old, int(head[-1])} if opens[k] and (k >= old or not begun)]
-            if edges:  # buckets that may have begun in the task before or go on in the next one
+            edges = sorted(k for k in {0, int(head[-1])} if k >= old)
+            if edges and not neighbours:  # buckets that may have begun in the task before or go on in the next one
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(edges)), pa.nulls(len(edges), ids.type), keys.take(pa.array(edges))], schema.names)
-            begun = True
-            keep = np.unique(np.append(np.arange(max(len(plain) - NEIGHBOURS, 0), len(plain)), head[-1]))
-            before = [keys.take(pa.array(keep)), ids.take(pa.array(keep))]
+            before = rows.take(pa.array(np.unique(np.append(np.arange(max(len(plain) - neighbours, 0), len(plain)), head[-1]))))
 
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = members.select("key", "id").repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id").mapInArrow(link, schema)
+    found = members.select("key", "id", "class_id").repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id").mapInArrow(link, schema)
     found = found.distinct().checkpoint()
     edges = found.where("b is null").select("key", "a")
     heads = edges.groupBy("key").agg(F.min("a").alias("b"))
     return found.where("b is not null").select("a", "b").union(edges.join(heads, "key").where("a <> b").select("a", "b")).distinct()
 
 
-def verified(pairs: DataFrame, docs: DataFrame, frequency: Broadcast, similarity: float) -> DataFrame:
-    """The pairs whose whole texts are similar enough, by weighted and then by plain Jaccard similarity."""
+def verified(pairs: DataFrame, texts: DataFrame, frequency: Broadcast, similarity: float) -> DataFrame:
+    """The pairs whose whole texts, given as (doc_id, text), are similar enough, by weighted and then by plain Jaccard similarity."""
     kind = pairs.schema["a"].dataType
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
     least = least_weighted(similarity)
@@ -150,8 +149,6 @@ def verified(pairs: DataFrame, docs: DataFrame, frequency: Broadcast, similarity
                     good[row + k // 2] = weighted >= least and plain >= similarity
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(good)) for k in (0, 1)], schema.names)
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").checkpoint()
     sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(compare, schema)
 
@@ -171,15 +168,18 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     members = texts.select("id", F.explode("bands").alias("key"))
     samples = texts.groupBy("id").agg(F.first("samples").alias("samples"))
     agreement = F.expr("size(filter(zip_with(samples_a, samples_b, (x, y) -> x = y), same -> same))")
-    likely = (
-        bucket_pairs(members)
-        .join(samples.select(F.col("id").alias("a"), F.col("samples").alias("samples_a")), "a")
-        .join(samples.select(F.col("id").alias("b"), F.col("samples").alias("samples_b")), "b")
-        .where(agreement >= LEAST_AGREEMENT * BANDS * ROWS)
-        .select("a", "b")
-        .checkpoint()
-    )
-    linked = components(verified(likely, docs, frequency, similarity))
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        a, b = (samples.select(F.col("id").alias(side), F.col("samples").alias(f"samples_{side}")) for side in "ab")
+        return pairs.join(a, "a").join(b, "b").where(agreement >= LEAST_AGREEMENT * BANDS * ROWS).select("a", "b").checkpoint()
+
+    pairs = bucket_pairs(members.withColumn("class_id", F.col("id")), 0).checkpoint()
+    in_buckets = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    compared = docs.select("doc_id", "text").join(in_buckets, "doc_id", "left_semi").checkpoint()
+    links = verified(likely(pairs), compared, frequency, similarity).checkpoint()
+    classes = components(links)
+    shared = members.join(in_buckets.withColumnRenamed("doc_id", "id"), "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+    linked = components(links.union(verified(likely(bucket_pairs(shared, NEIGHBOURS)), compared, frequency, similarity)))
     of_text = texts.select("copy", "id").join(linked, "id", "left").select("copy", F.coalesce("class_id", "id").alias("class_id"))
     classes = signed.select("id", "copy").join(of_text, "copy").groupBy("id").agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id").join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
