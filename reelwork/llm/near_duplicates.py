@@ -26,7 +26,7 @@ from reelwork.session import shared_dir
 
 SIMILARITY = 0.8
 #: Texts of other classes, among so many before a text in a bucket, with which it is compared.
-NEIGHBOURS = 16
+NEIGHBOURS = 8
 #: Share of equal samples below which a pair is dropped: four standard deviations under the least weighted similarity.
 LEAST_AGREEMENT = 0.5
 COUNTERS_IN_ROW = 256
