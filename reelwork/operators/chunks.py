@@ -26,8 +26,6 @@ CHUNK_KEY = ["file_name", "start"]
 # Read-ahead large enough for any header a chunk-local parser needs to finish:
 # a whole 188-byte transport packet, a pack header with stuffing, a PES header.
 DEFAULT_AHEAD = 256
-# Following chunks the read-ahead may span; only matters for chunks shorter than it.
-AHEAD_HOPS = 4
 
 
 def split_null_keys(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,44 +52,33 @@ def latest_chunks(chunks: DataFrame) -> DataFrame:
     )
 
 
-def read_ahead(spans: DataFrame, heads: DataFrame, ahead_bytes: int = DEFAULT_AHEAD, ahead_hops: int = AHEAD_HOPS) -> DataFrame:
-    """Up to `ahead_bytes` bytes that follow each chunk without a missing range.
+def read_ahead(meta: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame:
+    """Up to `ahead_bytes` bytes that follow each chunk without a missing range, however short the chunks are.
 
-    `spans` has (file_name, start, end, next_start), next_start being the start of
-    the next chunk in start order; `heads` has (file_name, start, head). Each hop
-    joins the next chunk by its start and appends its head when it begins exactly
-    where the bytes gathered so far end; an overlapping or distant next chunk ends
-    the read-ahead. Only chunk metadata and heads are joined, never content.
+    `meta` has (file_name, start, end, head), head being the first `ahead_bytes` bytes.
+    A chunk needs the heads of those that start in the `ahead_bytes` bytes after its end;
+    both sides meet in blocks of that many offsets, so this is an equi-join of metadata.
+    Heads are appended while each begins exactly where the bytes so far end.
     """
-    nodes = spans.join(heads, CHUNK_KEY).select(
-        "file_name",
-        F.col("start").alias("_nxt"),
-        F.col("end").alias("_nend"),
-        F.col("next_start").alias("_nnext"),
-        F.col("head").alias("_nhead"),
+    first, last = (F.floor((F.col("end") + k) / ahead_bytes) for k in (0, ahead_bytes - 1))
+    wants = meta.select("file_name", F.col("start").alias("_of"), F.col("end").alias("_from"), F.explode(F.array_distinct(F.array(first, last))).alias("_block"))
+    gives = meta.where(F.col("end") > F.col("start")).select(
+        "file_name", F.floor(F.col("start") / ahead_bytes).alias("_block"), F.struct("start", "end", "head").alias("_next")
     )
-    acc = spans.select(
-        "file_name",
-        "start",
-        F.col("end").alias("_pos"),
-        F.col("next_start").alias("_nxt"),
-        F.lit(b"").cast("binary").alias("_buf"),
-    )
-    for _ in range(ahead_hops):
-        full = F.octet_length("_buf") >= ahead_bytes
-        acc = acc.withColumn("_nxt", F.when(~full, F.col("_nxt"))).join(nodes, ["file_name", "_nxt"], "left")
-        joins = F.col("_nhead").isNotNull() & (F.col("_nxt") == F.col("_pos"))
-        acc = acc.select(
-            "file_name",
-            "start",
-            F.when(joins, F.col("_nend")).otherwise(F.lit(-1)).alias("_pos"),
-            F.when(joins, F.col("_nnext")).alias("_nxt"),
-            F.when(joins, F.concat("_buf", "_nhead")).otherwise(F.col("_buf")).alias("_buf"),
-        )
-    return acc.select("file_name", "start", F.substring("_buf", 1, ahead_bytes).alias("ahead"))
+    near = F.col("_next.start").between(F.col("_from"), F.col("_from") + (ahead_bytes - 1))
+    found = wants.join(gives, ["file_name", "_block"]).where(near)
+    parts = found.groupBy("file_name", F.col("_of").alias("start")).agg(F.first("_from").alias("_from"), F.array_sort(F.collect_list("_next")).alias("_parts"))
+    init = F.struct(F.col("_from").alias("pos"), F.lit(b"").cast("binary").alias("buf"))
+
+    def append(acc, part):
+        joined = F.struct(part["end"].alias("pos"), F.concat(acc["buf"], part["head"]).alias("buf"))
+        return F.when(part["start"] == acc["pos"], joined).otherwise(acc)
+
+    ahead = F.aggregate("_parts", init, append, lambda acc: F.substring(acc["buf"], 1, ahead_bytes))
+    return meta.select(*CHUNK_KEY).join(parts.select(*CHUNK_KEY, ahead.alias("ahead")), CHUNK_KEY, "left").select(*CHUNK_KEY, F.coalesce("ahead", F.lit(b"").cast("binary")).alias("ahead"))
 
 
-def _window_layout(kept: DataFrame, ahead_bytes: int, ahead_hops: int) -> DataFrame:
+def _window_layout(kept: DataFrame, ahead_bytes: int) -> DataFrame:
     """`chunk_layout` with windows per file, for inputs whose files hold few chunks."""
     meta = kept.select(
         "file_name",
@@ -107,18 +94,7 @@ def _window_layout(kept: DataFrame, ahead_bytes: int, ahead_hops: int) -> DataFr
     )
     whole_file = Window.partitionBy("file_name")
     by_run = Window.partitionBy("file_name", "run_id")
-    following = F.collect_list(F.struct("start", "end", "head")).over(
-        by_run.orderBy("start").rowsBetween(1, ahead_hops)
-    )
-    init = F.struct(F.col("end").alias("pos"), F.lit(b"").cast("binary").alias("buf"))
-
-    def merge(acc, nxt):
-        joined = F.struct(nxt["end"].alias("pos"), F.concat(acc["buf"], nxt["head"]).alias("buf"))
-        stop = F.struct(F.lit(-1).cast("bigint").alias("pos"), acc["buf"].alias("buf"))
-        return F.when(nxt["start"] == acc["pos"], joined).otherwise(stop)
-
-    ahead = F.aggregate(following, init, merge, lambda acc: F.substring(acc["buf"], 1, ahead_bytes))
-    return meta.select(
+    spans = meta.select(
         "file_name",
         "start",
         "end",
@@ -127,25 +103,23 @@ def _window_layout(kept: DataFrame, ahead_bytes: int, ahead_hops: int) -> DataFr
         F.max("end").over(by_run).alias("run_end"),
         F.max("end").over(whole_file).alias("file_end"),
         ((F.count_if("_opens").over(whole_file) == 1) & (F.min("start").over(whole_file) == 0)).alias("file_complete"),
-        ahead.alias("ahead"),
     )
+    return spans.join(read_ahead(meta.select(*CHUNK_KEY, "end", "head"), ahead_bytes), CHUNK_KEY)
 
 
-def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD, ahead_hops: int = AHEAD_HOPS) -> DataFrame:
+def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame:
     """Metadata per kept chunk: contiguous run, run bounds, file completeness, read-ahead bytes.
 
     Columns: file_name, start, end, run_id (start of the chunk's contiguous run),
     run_start, run_end, file_end, file_complete (one run from offset 0), ahead (up
-    to `ahead_bytes` bytes that follow the chunk without a missing range, gathered
-    from at most `ahead_hops` following chunks). Overlapping chunks do not extend a
-    run's read-ahead.
+    to `ahead_bytes` bytes that follow the chunk without a missing range).
 
     Ordered questions use the two-level scan, and run and file bounds are plain
     aggregates, so a file holding many chunks is not handled by one task. Inside
     a `scan.sized_by` block whose files are small, per-file windows are used.
     """
     if not two_levels():
-        return _window_layout(kept, ahead_bytes, ahead_hops)
+        return _window_layout(kept, ahead_bytes)
     meta = materialize(
         kept.select(
             "file_name",
@@ -155,19 +129,18 @@ def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD, ahead_hops:
         )
     )
     spans = meta.select("file_name", "start", "end")
-    spans = exclusive_scans(spans, ["file_name"], "start", [("end", "max", "_prev_end"), ("start", "next", "next_start")])
+    spans = exclusive_scans(spans, ["file_name"], "start", [("end", "max", "_prev_end")])
     opens = F.col("_prev_end").isNull() | (F.col("start") > F.col("_prev_end"))
     spans = spans.withColumn("_opens", opens)
     spans = exclusive_scan(spans, ["file_name"], "start", F.when(F.col("_opens"), F.col("start")), "last", "_run_before")
     spans = spans.withColumn("run_id", F.when(F.col("_opens"), F.col("start")).otherwise(F.col("_run_before")))
-    spans = materialize(spans.select("file_name", "start", "end", "next_start", "_opens", "run_id"))
+    spans = materialize(spans.select("file_name", "start", "end", "_opens", "run_id"))
     runs = spans.groupBy("file_name", "run_id").agg(F.min("start").alias("run_start"), F.max("end").alias("run_end"))
     files = spans.groupBy("file_name").agg(
         F.max("end").alias("file_end"),
         ((F.count_if("_opens") == 1) & (F.min("start") == 0)).alias("file_complete"),
     )
-    heads = meta.select("file_name", "start", "head")
-    ahead = read_ahead(spans.select("file_name", "start", "end", "next_start"), heads, ahead_bytes, ahead_hops)
+    ahead = read_ahead(meta, ahead_bytes)
     return materialize(
         spans.join(runs, ["file_name", "run_id"])
         .join(files, "file_name")
@@ -182,16 +155,6 @@ def framed_chunks(chunks: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFr
     return kept.join(chunk_layout(kept, ahead_bytes), CHUNK_KEY)
 
 
-def complete_files(framed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Chunks of files covering offset 0 to their end without a gap, and the rest."""
-    return framed.where("file_complete"), framed.where("not file_complete")
-
-
-# ---------------------------------------------------------------------------
-# start-code search inside a chunk (numpy, one call per Arrow batch)
-# ---------------------------------------------------------------------------
-
-
 def code_positions(buf: np.ndarray, limit: int) -> np.ndarray:
     """Positions p < limit with buf[p:p+3] == 00 00 01 and a fourth byte present."""
     n = buf.shape[0]
@@ -274,8 +237,3 @@ def with_code_context(framed: DataFrame) -> DataFrame:
         F.col("_carry.next_byte").alias("carry_next"),
     )
     return framed.join(ctx, CHUNK_KEY)
-
-
-def with_next_code(framed: DataFrame) -> DataFrame:
-    """Alias of with_code_context for jobs that only need next_code_after."""
-    return with_code_context(framed)

@@ -37,7 +37,7 @@ def file_byte_totals(chunks: DataFrame) -> DataFrame:
     )
     kept = latest_chunks(chunks).select("file_name", "start", (F.col("start") + F.col("length")).alias("end"), "length")
     prev_end = F.col("_prev_end")
-    flagged = exclusive_scan(kept, ["file_name"], "start", "end", "max", "_prev_end").select(
+    flagged = exclusive_scan(kept, ["file_name"], "start", "end", "last", "_prev_end").select(
         "file_name", "start", "end", "length",
         (F.col("start") > prev_end).alias("_gap"),
         (F.col("start") < prev_end).alias("_overlap"),
@@ -186,7 +186,7 @@ dl AS (SELECT file_name, CAST(sum(rows) AS BIGINT) AS deliveries, count(*) AS ch
               count(*) FILTER (WHERE variants >= 2) AS conflicts FROM per_start GROUP BY file_name),
 kept AS (SELECT file_name, start, octet_length(arg_max(content, {'r': received_at, 'c': content})) AS length FROM d GROUP BY ALL),
 o AS (SELECT *, start + length AS "end",
-             max(start + length) OVER (PARTITION BY file_name ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+             lag(start + length) OVER (PARTITION BY file_name ORDER BY start) AS prev_end
       FROM kept),
 s AS (SELECT file_name, CAST(sum(length) AS BIGINT) AS total_bytes, min(start) AS first_start, max("end") AS "end",
              count(*) FILTER (WHERE start > prev_end) AS gaps, count(*) FILTER (WHERE start < prev_end) AS "overlaps"

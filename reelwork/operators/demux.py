@@ -19,7 +19,6 @@ from reelwork.operators.containers import (
     files_of,
     walk_container,
 )
-from reelwork.operators.lookup import broadcast_if_small
 from reelwork.operators.scan import exclusive_scan
 from reelwork.operators.syntax import with_previous
 
@@ -118,7 +117,7 @@ def demux_transport_stream_with_quarantine(chunks: DataFrame, files: DataFrame)
     """(ordered elementary-stream pieces of each file's video pid, files with a bad stream id)."""
     packets = ts_packet_rows(chunks, files)
     pids = files_of(files, "ts").select("file_name", "video_pid")
-    video = packets.join(broadcast_if_small(pids), "file_name").where(
+    video = packets.join(pids, "file_name").where(
         (F.col("pid") == F.col("video_pid")) & F.col("payload").isNotNull()
     )
     prefixed = F.substring("payload", 1, 3) == F.unhex(F.lit("000001"))
@@ -250,7 +249,7 @@ def pes_headers(chunks: DataFrame, files: DataFrame) -> DataFrame:
     ps = ps_packets.where(F.col("code").between(*VIDEO_IDS)).select(
         "file_name", "chunk_start", "offset", F.col("code").alias("stream_id"), "head"
     )
-    ts = ts_packet_rows(chunks, files).join(broadcast_if_small(files_of(files, "ts").select("file_name", "video_pid")), "file_name")
+    ts = ts_packet_rows(chunks, files).join(files_of(files, "ts").select("file_name", "video_pid"), "file_name")
     ts = ts.where(
         F.col("payload_start") & (F.col("pid") == F.col("video_pid")) & F.col("payload").isNotNull() & _pes_video_start(F.col("payload"))
     ).select(

@@ -117,7 +117,7 @@ def decode_counters(frames: DataFrame, cap: int = OUTPUT_BUDGET) -> DataFrame:
         .groupBy(*CHUNK)
         .agg(F.count_distinct(F.when(F.col("payload").isNull(), F.col("display_no"))).alias("null_payloads"))
     )
-    out = nulls.join(adm, CHUNK, "left")
+    out = adm.join(nulls, CHUNK)
     return out.select(
         "file_name",
         "chunk_start",

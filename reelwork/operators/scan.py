@@ -83,9 +83,8 @@ def _window_agg(op: str, col: Column) -> Column:
         return F.sum(col)
     if op == "max":
         return F.max(col)
-    if op == "last":
-        return F.last(col, ignorenulls=True)
-    return F.first(col, ignorenulls=True)
+    # "next" looks back over rows in descending order: Spark keeps one running value there, and none for frames that look ahead
+    return F.last(col, ignorenulls=True)
 
 
 def _bucket_agg(op: str, value: Column, order: Column) -> Column:
@@ -125,7 +124,7 @@ def exclusive_scans(
     group = list(group_cols)
     if not two_levels():
         before = Window.partitionBy(*group).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        after = Window.partitionBy(*group).orderBy(order_col).rowsBetween(1, Window.unboundedFollowing)
+        after = Window.partitionBy(*group).orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, -1)
         return df.select(
             "*",
             *[
@@ -139,9 +138,9 @@ def exclusive_scans(
     for i, (value, _, _) in enumerate(specs):
         rows = rows.withColumn(f"_scan_v{i}", F.col(value) if isinstance(value, str) else value)
     before_in = Window.partitionBy(*group, "_scan_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    after_in = Window.partitionBy(*group, "_scan_b").orderBy(order_col).rowsBetween(1, Window.unboundedFollowing)
+    after_in = Window.partitionBy(*group, "_scan_b").orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, -1)
     before_out = Window.partitionBy(*group).orderBy("_scan_b").rowsBetween(Window.unboundedPreceding, -1)
-    after_out = Window.partitionBy(*group).orderBy("_scan_b").rowsBetween(1, Window.unboundedFollowing)
+    after_out = Window.partitionBy(*group).orderBy(F.desc("_scan_b")).rowsBetween(Window.unboundedPreceding, -1)
     summary = rows.groupBy(*group, "_scan_b").agg(
         *[_bucket_agg(op, F.col(f"_scan_v{i}"), order).alias(f"_scan_t{i}") for i, (_, op, _) in enumerate(specs)]
     )

@@ -35,7 +35,7 @@ def line_budget_accumulation(lines: DataFrame, budget: int = LINE_BUDGET) -> Dat
     """Per file: lines in order, each followed by a line feed, into one buffer of at most `budget` bytes.
 
     A line is appended whole while pos + length < budget; the first line that does
-    not fit contributes its first budget - pos bytes and ends the buffer. Byte
+    not fit contributes its first budget - pos bytes, none if the buffer is just full, and ends it. Byte
     positions come from a distributed running total, so only lines that reach the
     buffer are gathered per file.
     """
@@ -43,7 +43,7 @@ def line_budget_accumulation(lines: DataFrame, budget: int = LINE_BUDGET) -> Dat
     rows = rows.withColumn("step", F.octet_length("bytes") + 1)
     pos = running_total(rows, ["file_name"], ["line_no", "line"], "step", out_col="pos")
     fits = F.col("pos") + F.octet_length("bytes") < budget
-    kept = pos.where(F.col("pos") < budget).select(
+    kept = pos.where(F.col("pos") <= budget).select(
         "file_name",
         "line_no",
         "line",
