@@ -200,7 +200,7 @@ def finder() -> Callable[[str], tuple[list[Span], list[Span]]]:
 
     def find(text: str) -> tuple[list[Span], list[Span]]:
         plain = plain_spans(text)
-        further = [s for s in disguised_spans(text, table) if not any(s[1] < b and a < s[2] for _, a, b in plain)]
+        further = [s for s in disguised_spans(text, table) if not any(a <= s[1] and s[2] <= b for _, a, b in plain)]
         return plain, sorted(set(further))
 
     return find
