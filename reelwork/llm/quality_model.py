@@ -28,6 +28,7 @@ SIZE = (1 << WORD_BITS) + STEPS * len(STATISTICS)
 #: Labelled texts of each label that training reads at most.
 TRAINING_TEXTS = 3000
 UPDATES = 600
+MOST_ROUNDS = 130
 BATCH = 64
 RATE = 0.05
 PENALTY = 1e-5
@@ -102,7 +103,7 @@ def fit(found: list[np.ndarray], values: list[np.ndarray], labels: np.ndarray, s
     past_w, past_v = np.full(SIZE, 1e-3, np.float32), np.full((SIZE, FACTORS), 1e-3, np.float32)
     if not len(labels):
         return model
-    for _ in range(max(1, round(UPDATES * BATCH / len(labels)))):
+    for _ in range(min(MOST_ROUNDS, max(1, round(UPDATES * BATCH / len(labels))))):
         order = random.permutation(len(labels))
         for lo in range(0, len(order), BATCH):
             rows = order[lo : lo + BATCH]

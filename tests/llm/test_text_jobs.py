@@ -99,9 +99,14 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
 
 
 def test_labels_are_learnt_for_unseen_texts(spark):
-    rows = [(k, prose(k, 80) + (" nastyword " if k % 2 else " ") + prose(k + 1000, 40), "en") for k in range(240)]
+    choose, known = random.Random(8), prose(0, 300).split()  # texts of one language share their words
+    rows = []
+    for k in range(400):
+        words = choose.choices(known, k=120)
+        words[choose.randrange(120)] = "nastyword" if k % 2 else "harmless"
+        rows.append((k, " ".join(words), "en"))
     labelled = documents(spark, rows).selectExpr("doc_id", "text", "n_chars", "cast(doc_id % 2 as int) label")
-    unseen = labelled.where("doc_id >= 200")
-    network = toxicity.train(labelled.where("doc_id < 200"))
+    unseen = labelled.where("doc_id >= 360")
+    network = toxicity.train(labelled.where("doc_id < 360"))
     right = toxicity.rate(unseen, network).where("predicted = label").count()
     assert right >= 36
