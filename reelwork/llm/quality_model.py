@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelwork.llm.labelled import bounded_sample, held_out, prior_shift
+from reelwork.llm.labelled import held_out, labelled_sample, prior_shift
 from reelwork.llm.text_arrays import code_points, letter_table, slices, span_hashes, strings, word_spans
 
 WORD_BITS = 16
@@ -25,7 +25,7 @@ FACTORS = 8
 STEPS = 32
 STATISTICS = ("capitals", "digits", "symbols", "blanks", "lines", "word length", "distinct words", "length", "stated length")
 SIZE = (1 << WORD_BITS) + STEPS * len(STATISTICS)
-#: Labelled texts of each label that training reads at most.
+#: Labelled texts of each label that training reads, about.
 TRAINING_TEXTS = 3000
 UPDATES = 600
 MOST_ROUNDS = 130
@@ -129,8 +129,8 @@ def stated_lengths(column: pa.Array) -> np.ndarray:
     return np.array([-1 if x is None else max(int(x), -1) for x in column.to_pylist()], np.int64)
 
 
-def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> Machine:
-    """Fit to rows of (doc_id, text, n_chars, label 0 or 1), `most` of each label at most.
+def train(labelled: DataFrame, counts: dict | None = None) -> Machine:
+    """Fit to a bounded sample of rows (text, n_chars, label 0 or 1); `counts` tells how many rows of each label it stands for.
 
     Tasks turn the sample into features; the sample's features are fitted in one place,
     as their number is bounded. Without rows, every score is 0.5.
@@ -145,11 +145,11 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> Machine:
                 offsets = pa.array(np.append(begins, len(found)), pa.int32())
                 yield pa.RecordBatch.from_arrays([batch.column(2).slice(lo, hi - lo), pa.ListArray.from_arrays(offsets, pa.array(found, pa.int32())), pa.ListArray.from_arrays(offsets, pa.array(values, pa.float32()))], schema.names)
 
-    sample, counts = bounded_sample(labelled.where(F.col("label").isin(0, 1)), "label", "doc_id", most)
-    rows = sample.select("text", "n_chars", F.col("label").cast("int")).mapInArrow(extract, schema).toArrow().combine_chunks()
+    rows = labelled.where(F.col("label").isin(0, 1)).select("text", "n_chars", F.col("label").cast("int")).mapInArrow(extract, schema).toArrow().combine_chunks()
     known = rows["label"].to_numpy().astype(np.float64)
     model = fit(*([x.values.to_numpy() for x in rows[name]] for name in ("found", "values")), known)
-    model.bias += prior_shift(counts, known)
+    if counts:
+        model.bias += prior_shift(counts, known)
     return model
 
 
@@ -179,5 +179,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document; a quarter of the documents is held out of training."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "n_chars")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    model = train(docs.where(~held_out(4, 2)).join(labels, "doc_id"))
+    model = train(*labelled_sample(docs, labels.where(~held_out(4, 2)), TRAINING_TEXTS))
     return score(docs, model).select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelwork.llm.gated_network import GRAM_BITS, NO_WORD, WORD_BITS, Network, Words, sigmoid
-from reelwork.llm.labelled import bounded_sample, held_out
+from reelwork.llm.labelled import held_out, labelled_sample
 from reelwork.llm.text_arrays import code_points, gather_index, letter_table, mix, slices, span_hashes, strings, word_spans
 
 WINDOW = 32
@@ -146,10 +146,9 @@ def worst_windows(sample: DataFrame, score: OddsScorer | NetworkScorer) -> pa.Ta
     return sample.select("text", "label").mapInArrow(pick, schema).toArrow()
 
 
-def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> Network:
-    """Fit a network to rows of (doc_id, text, label 0 or 1), `most` of each label at most."""
-    rows = labelled.where(F.col("label").isin(0, 1) & F.col("text").isNotNull()).withColumn("label", F.col("label").cast("int"))
-    sample, _ = bounded_sample(rows, "label", "doc_id", most)
+def train(labelled: DataFrame) -> Network:
+    """Fit a network to a bounded sample of rows (text, label 0 or 1), which is read several times."""
+    sample = labelled.where(F.col("label").isin(0, 1) & F.col("text").isNotNull()).withColumn("label", F.col("label").cast("int"))
     word_odds, gram_odds, frequent = label_odds(sample)
     network = Network()
     network.know(frequent)
@@ -199,5 +198,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document; a third of the documents is held out of training."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    network = train(docs.where(~held_out(3, 1)).join(labels, "doc_id"))
+    sample, _ = labelled_sample(docs, labels.where(~held_out(3, 1)), TRAINING_TEXTS)
+    network = train(sample)
     return rate(docs, network).select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")

@@ -6,6 +6,7 @@ import pytest
 
 from reelwork.llm import benchmark_leaks, compression_rules, language_id, line_dedup, near_duplicates, personal_data, quality_model, secret_scan, toxicity
 from reelwork.llm.components import components
+from reelwork.llm.labelled import labelled_sample
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long, score string, spans string"
 
@@ -43,6 +44,16 @@ def test_every_operator_keeps_odd_rows(spark, rows):
         assert found.count() == len(rows)
 
 
+def test_labelled_sample_takes_each_document_once_and_counts_all(spark):
+    docs = documents(spark, [*ODD, *[(k, "text", "en") for k in range(10, 1010)]])
+    labels = spark.createDataFrame([(None, 1), (1, None), (2, 0), (4, 1), (4, 1), (5, 7), *[(k, 0) for k in range(10, 1010)]], "doc_id long, label int")
+    sample, counts = labelled_sample(docs, labels, 200)
+    rows = [(r.doc_id, r.label) for r in sample.collect()]
+    assert counts == {0: 1001, 1: 1}
+    assert len(rows) == len(set(rows)) and (4, 1) in rows and 120 < len(rows) < 280
+    assert labelled_sample(docs.limit(0), labels, 200)[0].count() == labelled_sample(docs, labels.limit(0), 200)[0].count() == 0
+
+
 def within_one_edit(a: str, b: str) -> bool:
     k = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
     return a[k + 1 :] == b[k + 1 :] or a[k + 1 :] == b[k:] or a[k:] == b[k + 1 :]
