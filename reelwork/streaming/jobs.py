@@ -23,11 +23,19 @@ from reelwork.operators.scan import sized_by
 LATE_AFTER = "15 minutes"
 
 
+def _status(spark: SparkSession, path: str):
+    """What the file system that holds a path says of it, or None where nothing is there."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(at) if fs.exists(at) else None
+
+
 def _stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     """A Parquet table as a stream: a folder of files, or one file picked out of its folder."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    status = _status(spark, path)
+    if status is not None and status.isFile():
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -65,13 +73,12 @@ def word_count_stream(spark: SparkSession, lines_path: str, work_dir: str) -> Da
 
 
 class ChunkTable:
-    """A keyed chunk table kept as a log of delivery batches plus a compacted base.
+    """A keyed chunk table kept as a log of delivery batches.
 
     `upsert(batch, id)` writes the batch's deliveries to `log/batch=<id>` (replacing
     an earlier attempt of the same batch), so merging is append-only and restartable.
     `read()` returns one row per (file_name, start), latest delivery winning, which
-    is the same dedupe every chunk job starts with. `compact()` folds the log into
-    a new base version.
+    is the same dedupe every chunk job starts with.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -83,22 +90,11 @@ class ChunkTable:
         good.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
 
-    def _parts(self) -> list[str]:
-        parts = []
-        for sub in ("base", "log"):
-            path = f"{self.root}/{sub}"
-            if os.path.isdir(path) or "://" in path:
-                parts.append(path)
-        return parts
-
     def read(self) -> DataFrame:
-        frames = [self.spark.read.parquet(p).select(*ch.CHUNK_KEY, "path", "length", "content", "received_at") for p in self._parts()]
-        if not frames:
+        log = f"{self.root}/log"
+        if _status(self.spark, log) is None:
             raise FileNotFoundError(f"no chunk table at {self.root}")
-        merged = frames[0]
-        for f in frames[1:]:
-            merged = merged.unionByName(f)
-        return ch.latest_chunks(merged).select(*ch.CHUNK_KEY, "path", "length", "content", "received_at")
+        return ch.latest_chunks(self.spark.read.parquet(log)).select(*ch.CHUNK_KEY, "path", "length", "content", "received_at")
 
 
 def ingest_chunks_stream(spark: SparkSession, chunks_path: str, work_dir: str) -> DataFrame:
@@ -144,13 +140,14 @@ def demux_transport_stream_stream(spark: SparkSession, chunks_path: str, files_p
     """Transport-stream demultiplexing over arriving chunks.
 
     Chunks are merged into the keyed chunk table as they arrive. After each batch,
-    the files the batch touched are walked again from their chunk table and their
-    output partition is replaced, so redeliveries with changed bytes replace earlier
-    output and a replayed batch rewrites the same partitions. Files that are not
-    complete from offset 0 have no output.
+    the files the batch touched are walked again from their chunk table. Each batch
+    writes their names and their new output to folders of its own, and of every file the
+    output of the last batch that touched it counts. So a redelivery replaces earlier
+    output, also where none is left, and a replayed batch rewrites what it wrote. Files
+    that are not complete from offset 0 have no output.
     """
     table = ChunkTable(spark, os.path.join(work_dir, "table"))
-    out_root = os.path.join(work_dir, "out")
+    out_root, touched_root = os.path.join(work_dir, "out"), os.path.join(work_dir, "touched")
     files = spark.read.parquet(files_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -159,10 +156,12 @@ def demux_transport_stream_stream(spark: SparkSession, chunks_path: str, files_p
         current = table.read().join(touched, "file_name", "left_semi")
         with sized_by(current):
             rows = demux.demux_transport_stream(current, files)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(out_root)
+        rows.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        touched.write.mode("overwrite").parquet(f"{touched_root}/batch={batch_id}")
 
     _run(_stream(spark, chunks_path).writeStream.foreachBatch(process), os.path.join(work_dir, "checkpoint"))
-    if not os.path.isdir(out_root):
+    if _status(spark, touched_root) is None:
         return spark.createDataFrame([], "file_name string, offset bigint, es_offset bigint, data binary")
-    return spark.read.parquet(out_root).select("file_name", "offset", "es_offset", "data")
+    latest = spark.read.parquet(touched_root).groupBy("file_name").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(out_root).join(latest, ["file_name", "batch"]).select("file_name", "offset", "es_offset", "data")
 
