@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelwork.operators.scan import exclusive_scan, exclusive_scans, materialize, two_levels
+from reelwork.operators.scan import exclusive_scan, exclusive_scans, materialize
 
 CHUNK_KEY = ["file_name", "start"]
 
@@ -52,6 +52,16 @@ def latest_chunks(chunks: DataFrame) -> DataFrame:
     )
 
 
+def latest_lengths(chunks: DataFrame) -> DataFrame:
+    """(file_name, start, length) of the latest deliveries; content is measured at the scan and never shuffled.
+
+    Deliveries of one range at one time are copies of each other, so any of them tells the length.
+    """
+    valid, _ = split_null_keys(chunks)
+    sized = valid.select(*CHUNK_KEY, "received_at", F.octet_length("content").cast("bigint").alias("length"))
+    return sized.groupBy(*CHUNK_KEY).agg(F.max(F.struct("received_at", "length")).alias("w")).select(*CHUNK_KEY, "w.length")
+
+
 def read_ahead(meta: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame:
     """Up to `ahead_bytes` bytes that follow each chunk without a missing range, however short the chunks are.
 
@@ -78,48 +88,17 @@ def read_ahead(meta: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame:
     return meta.select(*CHUNK_KEY).join(parts.select(*CHUNK_KEY, ahead.alias("ahead")), CHUNK_KEY, "left").select(*CHUNK_KEY, F.coalesce("ahead", F.lit(b"").cast("binary")).alias("ahead"))
 
 
-def _window_layout(kept: DataFrame, ahead_bytes: int) -> DataFrame:
-    """`chunk_layout` with windows per file, for inputs whose files hold few chunks."""
-    meta = kept.select(
-        "file_name",
-        "start",
-        (F.col("start") + F.col("length")).alias("end"),
-        F.substring("content", 1, ahead_bytes).alias("head"),
-    )
-    by_file = Window.partitionBy("file_name").orderBy("start")
-    prev_end = F.max("end").over(by_file.rowsBetween(Window.unboundedPreceding, -1))
-    opens = prev_end.isNull() | (F.col("start") > prev_end)
-    meta = meta.withColumn("_opens", opens).withColumn(
-        "run_id", F.max(F.when(F.col("_opens"), F.col("start"))).over(by_file.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    whole_file = Window.partitionBy("file_name")
-    by_run = Window.partitionBy("file_name", "run_id")
-    spans = meta.select(
-        "file_name",
-        "start",
-        "end",
-        "run_id",
-        F.min("start").over(by_run).alias("run_start"),
-        F.max("end").over(by_run).alias("run_end"),
-        F.max("end").over(whole_file).alias("file_end"),
-        ((F.count_if("_opens").over(whole_file) == 1) & (F.min("start").over(whole_file) == 0)).alias("file_complete"),
-    )
-    return spans.join(read_ahead(meta.select(*CHUNK_KEY, "end", "head"), ahead_bytes), CHUNK_KEY)
-
-
 def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame:
     """Metadata per kept chunk: contiguous run, run bounds, file completeness, read-ahead bytes.
 
     Columns: file_name, start, end, run_id (start of the chunk's contiguous run),
-    run_start, run_end, file_end, file_complete (one run from offset 0), ahead (up
+    run_start, run_end, file_end, file_complete (one run from offset 0), covered_to (the
+    largest end of an earlier chunk of the file, null for its first one), ahead (up
     to `ahead_bytes` bytes that follow the chunk without a missing range).
 
     Ordered questions use the two-level scan, and run and file bounds are plain
-    aggregates, so a file holding many chunks is not handled by one task. Inside
-    a `scan.sized_by` block whose files are small, per-file windows are used.
+    aggregates, so a file holding many chunks is not handled by one task.
     """
-    if not two_levels():
-        return _window_layout(kept, ahead_bytes)
     meta = materialize(
         kept.select(
             "file_name",
@@ -134,7 +113,7 @@ def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame
     spans = spans.withColumn("_opens", opens)
     spans = exclusive_scan(spans, ["file_name"], "start", F.when(F.col("_opens"), F.col("start")), "last", "_run_before")
     spans = spans.withColumn("run_id", F.when(F.col("_opens"), F.col("start")).otherwise(F.col("_run_before")))
-    spans = materialize(spans.select("file_name", "start", "end", "_opens", "run_id"))
+    spans = materialize(spans.select("file_name", "start", "end", "_opens", "run_id", F.col("_prev_end").alias("covered_to")))
     runs = spans.groupBy("file_name", "run_id").agg(F.min("start").alias("run_start"), F.max("end").alias("run_end"))
     files = spans.groupBy("file_name").agg(
         F.max("end").alias("file_end"),
@@ -145,7 +124,7 @@ def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame
         spans.join(runs, ["file_name", "run_id"])
         .join(files, "file_name")
         .join(ahead, CHUNK_KEY)
-        .select("file_name", "start", "end", "run_id", "run_start", "run_end", "file_end", "file_complete", "ahead")
+        .select("file_name", "start", "end", "run_id", "run_start", "run_end", "file_end", "file_complete", "covered_to", "ahead")
     )
 
 

@@ -415,5 +415,5 @@ def files_of(files: DataFrame, container: str) -> DataFrame:
 
 def container_chunks(chunks: DataFrame, files: DataFrame, container: str) -> DataFrame:
     """Latest chunks with layout of the catalogued files of one container kind."""
-    return framed_chunks(chunks).join(files_of(files, container), "file_name", "left_semi")
+    return framed_chunks(chunks.join(files_of(files, container), "file_name", "left_semi"))
 

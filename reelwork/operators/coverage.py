@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwork.operators.chunks import CHUNK_KEY, framed_chunks, latest_chunks
+from reelwork.operators.chunks import CHUNK_KEY, framed_chunks, latest_chunks, latest_lengths
 from reelwork.operators.frames import join_bytes
-from reelwork.operators.scan import exclusive_scan
+from reelwork.operators.scan import exclusive_scan, materialize
 
 RECHUNK_SIZE = 65_536
 SPLIT_SIZE = 1_000_000
@@ -27,15 +27,14 @@ def last_segment(path: Column) -> Column:
 
 def file_byte_totals(chunks: DataFrame) -> DataFrame:
     """Per file: deliveries, distinct starts, conflicting redeliveries, kept bytes, gaps, overlaps."""
-    per_start = chunks.groupBy("file_name", "start").agg(
-        F.count("*").alias("_rows"), F.count_distinct(F.sha2("content", 256)).alias("_variants")
-    )
+    digests = chunks.select("file_name", "start", F.sha2("content", 256).alias("_digest"))
+    per_start = digests.groupBy("file_name", "start").agg(F.count("*").alias("_rows"), F.count_distinct("_digest").alias("_variants"))
     deliveries = per_start.groupBy("file_name").agg(
         F.sum("_rows").cast("bigint").alias("deliveries"),
         F.count("*").cast("bigint").alias("chunks"),
         F.count_if(F.col("_variants") >= 2).cast("bigint").alias("conflicts"),
     )
-    kept = latest_chunks(chunks).select("file_name", "start", (F.col("start") + F.col("length")).alias("end"), "length")
+    kept = materialize(latest_lengths(chunks).withColumn("end", F.col("start") + F.col("length")))
     prev_end = F.col("_prev_end")
     flagged = exclusive_scan(kept, ["file_name"], "start", "end", "last", "_prev_end").select(
         "file_name", "start", "end", "length",
@@ -86,16 +85,17 @@ def catalog_reconcile(files: DataFrame, chunks: DataFrame) -> DataFrame:
 def recut_pieces(framed: DataFrame, size: int) -> DataFrame:
     """Pieces of kept chunks cut at multiples of `size`, with `k` (new range index) and `clean`.
 
+    Where chunks overlap, the bytes of the one that starts first count.
+
     A new range k is clean when the chunk's contiguous run covers it from k x size
     to its end (or to the end of the file's bytes).
     """
     c = F.lit(size).cast("bigint")
-    first_k = F.floor(F.col("start") / c).cast("bigint")
+    first_k = F.floor(F.col("_from") / c).cast("bigint")
     last_k = F.floor((F.col("end") - 1) / c).cast("bigint")
-    rows = framed.withColumn("end", F.col("start") + F.col("length")).withColumn(
-        "k", F.explode(F.sequence(first_k, last_k))
-    )
-    lo = F.greatest(F.col("start"), F.col("k") * c)
+    own = framed.withColumn("_from", F.greatest("start", "covered_to")).where(F.col("_from") < F.col("end"))
+    rows = own.withColumn("k", F.explode(F.sequence(first_k, last_k)))
+    lo = F.greatest(F.col("_from"), F.col("k") * c)
     hi = F.least(F.col("end"), (F.col("k") + 1) * c)
     range_end = F.least((F.col("k") + 1) * c, F.col("file_end"))
     clean = (F.col("run_start") <= F.col("k") * c) & (F.col("run_end") >= range_end)

@@ -334,7 +334,7 @@ def header_descriptions(sidecars: DataFrame) -> DataFrame:
 
 def chunks_with_headers(chunks: DataFrame, sidecars: DataFrame, divisor: int = 64 * 1024 * 1024) -> DataFrame:
     """Each latest chunk with its chunk id and, when its file has a header, width, height, frame period."""
-    kept = latest_chunks(chunks).select("file_name", "start", "length")
+    kept = latest_lengths(chunks)
     heads = read_header_sidecars(sidecars).select("file_name", "width", "height", "frame_period")
     joined = kept.join(heads.withColumn("_h", F.lit(True)), "file_name", "left")
     return joined.select(

@@ -12,18 +12,11 @@ window over one summary row per (group, bucket): file size / span rows, e.g.
 about 33,000 for a 33 TB file at the default 1 GiB span. The two results are
 combined per row. All four operations are associative, so the result equals
 the one-level window exactly.
-
-The two levels cost a few extra shuffle stages. A job that knows its groups are
-small, because no group of its input holds more than `SMALL_GROUP_ROWS` rows,
-builds its plan inside `sized_by(table)`; scans built there use one window per
-group. Outside such a block, scans always use two levels.
 """
 
 from __future__ import annotations
 
-import contextlib
-import contextvars
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,48 +25,16 @@ from reelwork.session import shared_dir
 
 # Bytes of file offset per level-one bucket.
 ORDER_BUCKET_BYTES = 1 << 30
-# Rows of one group that a single task may order with a plain window.
-SMALL_GROUP_ROWS = 100_000
-
-_TWO_LEVELS: contextvars.ContextVar[bool | None] = contextvars.ContextVar("two_levels", default=None)
-
-
-def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Rows in the largest group (a job over the group columns only)."""
-    top = df.select(*group_cols).groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-@contextlib.contextmanager
-def sized_by(table: DataFrame, group_cols: Sequence[str] = ("file_name",)) -> Iterator[bool]:
-    """Within the block, scans use one window per group when no group of `table` exceeds
-    `SMALL_GROUP_ROWS` rows; yields whether two levels are used."""
-    two = largest_group(table, group_cols) > SMALL_GROUP_ROWS
-    token = _TWO_LEVELS.set(two)
-    try:
-        yield two
-    finally:
-        _TWO_LEVELS.reset(token)
-
-
-def two_levels() -> bool:
-    """Whether scans built now use two levels (always, outside a `sized_by` block)."""
-    chosen = _TWO_LEVELS.get()
-    return True if chosen is None else chosen
-
 OPS = ("sum", "max", "last", "next")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table (one row per chunk) to the checkpoint folder, for two-level scans.
+    """Write a small derived table (one row per chunk) to the checkpoint folder.
 
-    Two-level scans read their input several times; materializing it once keeps
-    the expensive work under it (deduplicating chunk content, searching bytes)
-    from running once per branch, and cuts the lineage a lost executor would
-    replay. With one-level scans the input is read once and left as it is.
+    Scans read their input several times; materializing it once keeps the
+    expensive work under it (deduplicating chunk content, searching bytes) from
+    running once per branch, and cuts the lineage a lost executor would replay.
     """
-    if not two_levels():
-        return df
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -122,16 +83,6 @@ def exclusive_scans(
         if op not in OPS:
             raise ValueError(f"op must be one of {OPS}")
     group = list(group_cols)
-    if not two_levels():
-        before = Window.partitionBy(*group).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        after = Window.partitionBy(*group).orderBy(F.desc(order_col)).rowsBetween(Window.unboundedPreceding, -1)
-        return df.select(
-            "*",
-            *[
-                _window_agg(op, F.col(v) if isinstance(v, str) else v).over(after if op == "next" else before).alias(name)
-                for v, op, name in specs
-            ],
-        )
     span = span or ORDER_BUCKET_BYTES
     order = F.col(order_col)
     rows = df.withColumn("_scan_b", F.floor(order / F.lit(span)).cast("bigint"))

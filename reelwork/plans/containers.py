@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwork.operators import demux
-from reelwork.plans.sizing import sized_by_chunks
 from reelwork.sources import read_table
 
 
@@ -13,41 +12,33 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "media_chunks"), read_table(spark, folder, "media_files")
 
 
-@sized_by_chunks
 def transport_packets(spark: SparkSession, folder: str) -> DataFrame:
     return demux.transport_packets(*_inputs(spark, folder))
 
 
-@sized_by_chunks
 def transport_pid_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return demux.transport_pid_inventory(*_inputs(spark, folder))
 
 
-@sized_by_chunks
 def program_stream_packets(spark: SparkSession, folder: str) -> DataFrame:
     return demux.program_stream_packets(*_inputs(spark, folder))
 
 
-@sized_by_chunks
 def pes_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     return demux.pes_timestamps(*_inputs(spark, folder))
 
 
-@sized_by_chunks
 def pts_discontinuities(spark: SparkSession, folder: str) -> DataFrame:
     return demux.pts_discontinuities(*_inputs(spark, folder))
 
 
-@sized_by_chunks
 def demux_transport_stream(spark: SparkSession, folder: str) -> DataFrame:
     return demux.demux_transport_stream(*_inputs(spark, folder))
 
 
-@sized_by_chunks
 def demux_program_stream(spark: SparkSession, folder: str) -> DataFrame:
     return demux.demux_program_stream(*_inputs(spark, folder))
 
 
-@sized_by_chunks
 def demux_pva(spark: SparkSession, folder: str) -> DataFrame:
     return demux.demux_pva(*_inputs(spark, folder))

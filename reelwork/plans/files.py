@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwork.operators import coverage
-from reelwork.plans.sizing import sized_by_chunks
+from reelwork.operators import coverage, raw_files
+from reelwork.session import new_work_dir
 from reelwork.sources import read_table
 
 
-@sized_by_chunks
 def file_byte_totals(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.file_byte_totals(read_table(spark, folder, "media_chunks"))
 
@@ -18,15 +17,22 @@ def catalog_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.catalog_reconcile(read_table(spark, folder, "media_files"), read_table(spark, folder, "media_chunks"))
 
 
-@sized_by_chunks
 def rechunk_files(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.rechunk_files(read_table(spark, folder, "media_chunks"))
 
 
-@sized_by_chunks
 def split_files(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.split_files(read_table(spark, folder, "media_chunks"))
 
 
 def ingest_chunks_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.ingest_chunks_upsert(read_table(spark, folder, "media_chunks"))
+
+
+def raw_file_start_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Start codes of the raw files, which are laid out in a new folder below the shared one."""
+    return raw_files.raw_file_start_codes(read_table(spark, folder, "raw_files"), read_table(spark, folder, "media_chunks"), new_work_dir(spark, "raw-files"))
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_files.delivery_audit(read_table(spark, folder, "raw_files"), read_table(spark, folder, "media_chunks"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwork.operators import headers as hd
-from reelwork.plans.sizing import sized_by_chunks
 from reelwork.sources import read_table
 
 
@@ -17,22 +16,18 @@ def header_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return hd.header_descriptions(read_table(spark, folder, "sidecar_text"))
 
 
-@sized_by_chunks
 def extract_stream_headers(spark: SparkSession, folder: str) -> DataFrame:
     return hd.extract_stream_headers(read_table(spark, folder, "media_chunks"))
 
 
-@sized_by_chunks
 def header_sidecar_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return hd.header_sidecar_mismatch(read_table(spark, folder, "sidecar_text"), read_table(spark, folder, "media_chunks"))
 
 
-@sized_by_chunks
 def write_header_sidecars(spark: SparkSession, folder: str) -> DataFrame:
     headers = hd.extract_stream_headers(read_table(spark, folder, "media_chunks"))
     return hd.write_header_sidecars_with_quarantine(headers)[0]
 
 
-@sized_by_chunks
 def chunks_with_headers(spark: SparkSession, folder: str) -> DataFrame:
     return hd.chunks_with_headers(read_table(spark, folder, "media_chunks"), read_table(spark, folder, "sidecar_text"))

@@ -48,7 +48,7 @@ def test_two_levels_equal_one(rows, op, span):
         "reelwork.plans.faults:corrupt_streams",
     ],
 )
-def test_chunk_jobs_agree_on_one_and_two_levels(spark, sf01, monkeypatch, job):
+def test_chunk_jobs_do_not_depend_on_the_bucket_size(spark, sf01, monkeypatch, job):
     import importlib
 
     from reelwork.operators import scan
@@ -56,8 +56,7 @@ def test_chunk_jobs_agree_on_one_and_two_levels(spark, sf01, monkeypatch, job):
     module, name = job.split(":")
     fn = getattr(importlib.import_module(module), name)
     one = fn(spark, sf01).collect()
-    # force two levels with buckets smaller than a chunk, so every file spans many buckets
-    monkeypatch.setattr(scan, "SMALL_GROUP_ROWS", -1)
+    # buckets smaller than a chunk, so every file spans many of them
     monkeypatch.setattr(scan, "ORDER_BUCKET_BYTES", 3000)
     two = fn(spark, sf01).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, two))
