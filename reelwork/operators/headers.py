@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwork.functions.binary import be_uint, bits, byte_at
-from reelwork.operators.chunks import latest_chunks
+from reelwork.operators.chunks import latest_chunks, latest_lengths
 from reelwork.operators.codes import scan_codes
 
 # The 18 header fields, in the order the decoder writes and reads them.
