@@ -1,10 +1,12 @@
 """Near-duplicate documents by consistent weighted sampling over TF-IDF word shingles.
 
 Samples are grouped into bands, and texts that agree on a whole band share a bucket.
-First each text is compared with the first one of each of its buckets. Then those that
-are neighbours in a bucket but not yet in one class are compared with each other. So the
-work grows with the number of texts and not with the square of a bucket. Candidates whose
-samples disagree too much are dropped, the others are verified on the whole texts.
+First each text is compared with the first one of each of its buckets, which links most
+copies. Then all texts of a bucket that are not yet in one class are compared with each
+other: in small buckets pair by pair, where candidates whose samples disagree too much are
+dropped and the others are verified on the whole texts. Texts of large buckets are dealt
+into blocks, and two blocks are compared at once by counting common shingles with
+a matrix product. No pair of a bucket is left out.
 """
 
 from __future__ import annotations
@@ -20,13 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelwork.llm.components import components
-from reelwork.llm.text_arrays import mix, slices, strings
+from reelwork.llm.text_arrays import gather_index, mix, slices, strings
 from reelwork.llm.weighted_sampling import BANDS, COUNTER_BITS, IDF, ROWS, TF, Sampler, shingles, similarities, weights
 from reelwork.session import shared_dir
 
 SIMILARITY = 0.8
-#: Texts of other classes, among so many before a text in a bucket, with which it is compared.
-NEIGHBOURS = 8
+#: Buckets of more texts than this are compared block by block.
+SMALL_BUCKET = 9
+#: Size of a block in characters, with TEXT_CHARS added for each text.
+BLOCK_CHARS = 2_000_000
+TEXT_CHARS = 1000
+#: Shingles in more than this share of the texts are counted by matrix product, the others one by one.
+FREQUENT = 1 / 32
 #: Share of equal samples below which a pair is dropped: four standard deviations under the least weighted similarity.
 LEAST_AGREEMENT = 0.5
 COUNTERS_IN_ROW = 256
@@ -90,13 +97,11 @@ def signatures(docs: DataFrame, frequency: Broadcast) -> DataFrame:
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def bucket_pairs(members: DataFrame, neighbours: int) -> DataFrame:
-    """Pairs (a, b) of ids of different classes from rows (key, id, class_id).
+def head_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each id and the first one of its bucket, from rows (key, id).
 
-    Each id is paired with the first one of its bucket, or, if `neighbours` is given,
-    with those of so many before it. Rows are dealt out by ranges of (key, id), so that a
-    large bucket spreads over many tasks. The first id that each task sees of a bucket
-    is paired with the first one of all.
+    Rows are dealt out by ranges of (key, id), so that a large bucket spreads over many
+    tasks. The first id that each task sees of a bucket is paired with the first one of all.
     """
     kind = members.schema["id"].dataType
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind), T.StructField("key", T.LongType())])
@@ -107,29 +112,94 @@ def bucket_pairs(members: DataFrame, neighbours: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks().to_batches()[0]
-            old = 0 if before is None else before.num_rows
-            keys, ids, classes = rows.columns
-            plain, (_, label) = keys.to_numpy(), np.unique(classes.to_numpy(zero_copy_only=False), return_inverse=True)
+            old = 0 if before is None else 1
+            keys, ids = rows.columns
+            plain = keys.to_numpy()
             opens = np.append(True, plain[1:] != plain[:-1])
             head = np.maximum.accumulate(np.where(opens, np.arange(len(plain)), 0))
-            new = np.arange(old, len(plain))
-            shifts = [(new[new >= k], new[new >= k] - k) for k in range(1, neighbours + 1)] or [(new, head[new])]
-            a, b = (np.concatenate(side) for side in zip(*shifts))
-            good = (plain[a] == plain[b]) & (label[a] != label[b])
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[good])), ids.take(pa.array(b[good])), pa.nulls(int(good.sum()), pa.int64())], schema.names)
+            a = np.flatnonzero(~opens)
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(head[a])), pa.nulls(len(a), pa.int64())], schema.names)
             edges = sorted(k for k in {0, int(head[-1])} if k >= old)
-            if edges and not neighbours:  # buckets that may have begun in the task before or go on in the next one
+            if edges:  # buckets that may have begun in the task before or go on in the next one
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(edges)), pa.nulls(len(edges), ids.type), keys.take(pa.array(edges))], schema.names)
-            before = rows.take(pa.array(np.unique(np.append(np.arange(max(len(plain) - neighbours, 0), len(plain)), head[-1]))))
+            before = rows.slice(int(head[-1]), 1)
 
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = members.select("key", "id", "class_id").repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id").mapInArrow(link, schema)
-    found = found.distinct().checkpoint()
+    found = members.select("key", "id").repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id").mapInArrow(link, schema)
+    found = found.where("b is null or a <> b").distinct().checkpoint()
     edges = found.where("b is null").select("key", "a")
     heads = edges.groupBy("key").agg(F.min("a").alias("b"))
     return found.where("b is not null").select("a", "b").union(edges.join(heads, "key").where("a <> b").select("a", "b")).distinct()
 
 
+def common_shingles(found: np.ndarray, owner: np.ndarray, texts: int, rows: int, begin: int) -> Iterator[tuple[int, np.ndarray]]:
+    """How many shingles the first `rows` texts share with those from `begin` on: (number of the first row, rows of counts).
+
+    `found` has the distinct shingles of each text in a row, `owner` the number of the text.
+    """
+    _, code, counts = np.unique(found, return_inverse=True, return_counts=True)
+    frequent = counts > max(texts * FREQUENT, 1)
+    column = np.cumsum(frequent) - 1
+    dense = np.zeros((texts, int(frequent.sum())), np.float32)
+    often = frequent[code]
+    dense[owner[often], column[code[often]]] = 1
+    rare = ~often & (counts[code] > 1)
+    code, owner = code[rare], owner[rare]
+    held, holders = code[owner >= begin], owner[owner >= begin] - begin
+    order = np.argsort(held, kind="stable")
+    held, holders = held[order], holders[order]
+    step = 256
+    for lo in range(0, rows, step):
+        hi = min(lo + step, rows)
+        common = dense[lo:hi] @ dense[begin:].T
+        a, b = np.searchsorted(owner, [lo, hi])
+        first, last = np.searchsorted(held, code[a:b], "left"), np.searchsorted(held, code[a:b], "right")
+        at = np.repeat(owner[a:b] - lo, last - first) * (texts - begin) + holders[gather_index(first, last - first)]
+        yield lo, common + np.bincount(at, minlength=common.size).reshape(common.shape)
+
+
+def spanning_links(found: np.ndarray, sizes: np.ndarray, label: np.ndarray, rows: int, similarity: float) -> list[tuple[int, int]]:
+    """Links between the first `rows` texts and the others, or among all if there are no others, as many as it takes to join the classes of similar texts."""
+    begin = rows if rows < len(sizes) else 0
+    links, label = [], label.copy()
+    for lo, common in common_shingles(found, np.repeat(np.arange(len(sizes)), sizes), len(sizes), rows, begin):
+        alike = common / (sizes[lo : lo + len(common), None] + sizes[begin:] - common) >= similarity
+        for row in np.flatnonzero((alike & (label[lo : lo + len(common), None] != label[begin:])).any(1)):
+            others = begin + np.flatnonzero(alike[row] & (label[begin:] != label[lo + row]))
+            classes, first = np.unique(label[others], return_index=True)
+            links += [(lo + int(row), int(k)) for k in others[first]]
+            label[np.isin(label, classes)] = label[lo + row]
+    return links
+
+
+def block_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join the classes of all similar texts that share a bucket, from rows (key, id, class_id, n) of buckets of n texts.
+
+    A text's block belongs to its largest bucket, so that texts which share many buckets
+    lie in few blocks. Two blocks are compared once if any bucket has texts in both.
+    """
+    kind = members.schema["id"].dataType
+    home = members.groupBy("id").agg(F.max(F.struct("n", "key")).getField("key").alias("home"), F.first("class_id").alias("class_id"))
+    home = home.join(texts.groupBy(F.col("doc_id").alias("id")).agg(F.first("text").alias("text")), "id").checkpoint()
+    blocks = home.groupBy("home").agg(F.ceil(F.sum(F.length("text") + TEXT_CHARS) / BLOCK_CHARS).alias("blocks"))
+    dealt = home.join(blocks, "home").withColumn("block", F.struct("home", F.pmod(F.xxhash64("id"), "blocks").alias("part")))
+    held = members.select("key", "id").join(dealt.select("id", "block"), "id").select("key", "block").distinct().checkpoint()
+    pairs = held.withColumnRenamed("block", "one").join(held.withColumnRenamed("block", "two"), "key").where("one <= two").select("one", "two").distinct()
+    sent = pairs.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("block")).join(dealt.select("block", "id", "class_id", "text"), "block")
+    schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("other", "ascending")]).combine_chunks()
+        own = strings(rows["text"])
+        parts = [shingles(own[lo:hi]) for lo, hi in slices(own)]
+        sizes = np.concatenate([np.diff(offsets) for _, _, offsets in parts])
+        label = np.unique(rows["class_id"].to_numpy(), return_inverse=True)[1]
+        links = np.array(spanning_links(np.concatenate([found for found, _, _ in parts]), sizes, label, rows.num_rows - sum(rows["other"].to_pylist()), similarity), np.int64).reshape(-1, 2)
+        return pa.table({side: rows["id"].take(pa.array(links[:, k])) for k, side in enumerate("ab")})
+
+    return sent.select("one", "two", "id", "class_id", "text", (F.col("block") != F.col("one")).alias("other")).groupBy("one", "two").applyInArrow(compare, schema)
+
+
 def verified(pairs: DataFrame, texts: DataFrame, frequency: Broadcast, similarity: float) -> DataFrame:
     """The pairs whose whole texts, given as (doc_id, text), are similar enough, by weighted and then by plain Jaccard similarity."""
     kind = pairs.schema["a"].dataType
@@ -173,13 +243,20 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         a, b = (samples.select(F.col("id").alias(side), F.col("samples").alias(f"samples_{side}")) for side in "ab")
         return pairs.join(a, "a").join(b, "b").where(agreement >= LEAST_AGREEMENT * BANDS * ROWS).select("a", "b").checkpoint()
 
-    pairs = bucket_pairs(members.withColumn("class_id", F.col("id")), 0).checkpoint()
+    pairs = head_pairs(members).checkpoint()
     in_buckets = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     compared = docs.select("doc_id", "text").join(in_buckets, "doc_id", "left_semi").checkpoint()
     links = verified(likely(pairs), compared, frequency, similarity).checkpoint()
     classes = components(links)
-    shared = members.join(in_buckets.withColumnRenamed("doc_id", "id"), "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-    linked = components(links.union(verified(likely(bucket_pairs(shared, NEIGHBOURS)), compared, frequency, similarity)))
+    shared = members.join(in_buckets.withColumnRenamed("doc_id", "id"), "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).distinct().checkpoint()
+    # in buckets of two, both texts have been compared
+    mixed = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("n > 2 and least <> most").select("key", "n")
+    mixed = shared.join(mixed, "key").checkpoint()
+    small = mixed.where(F.col("n") <= SMALL_BUCKET)
+    a, b = (small.select("key", F.col("id").alias(side), F.col("class_id").alias(f"class_{side}")) for side in "ab")
+    others = a.join(b, (a["key"] == b["key"]) & (F.col("a") > F.col("b")) & (F.col("class_a") != F.col("class_b"))).select("a", "b").distinct()
+    further = verified(likely(others), compared, frequency, similarity).union(block_links(mixed.where(F.col("n") > SMALL_BUCKET), compared, similarity))
+    linked = components(links.union(further))
     of_text = texts.select("copy", "id").join(linked, "id", "left").select("copy", F.coalesce("class_id", "id").alias("class_id"))
     classes = signed.select("id", "copy").join(of_text, "copy").groupBy("id").agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id").join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -97,6 +97,31 @@ def test_near_copies_share_a_class(spark):
     assert found == {i: i if i % 10 == 3 else i // 10 * 10 for i, _, _ in rows}
 
 
+def test_near_copies_are_found_anywhere_in_a_large_group_of_similar_texts(spark):
+    choose, base = random.Random(6), prose(1, 300).split()
+
+    def changed(words: list[str], places: int) -> list[str]:
+        words = list(words)
+        for at in choose.sample(range(len(words)), places):
+            words[at] = f"w{choose.randrange(10**9)}"
+        return words
+
+    texts = [changed(base, 5) for _ in range(600)]
+    for k in range(100):
+        texts[599 - k] = changed(texts[k], 6)
+    held = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    want = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            common = len(held[a] & held[b])
+            if want[a] != want[b] and common / (len(held[a]) + len(held[b]) - common) >= near_duplicates.SIMILARITY:
+                low, high = sorted((want[a], want[b]))
+                want = [low if k == high else k for k in want]
+    assert 50 <= len(texts) - len(set(want)) < 300
+    found = near_duplicates.duplicate_classes(documents(spark, [(k, " ".join(t), "en") for k, t in enumerate(texts)]))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = {r.id: r.class_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
