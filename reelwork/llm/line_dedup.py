@@ -1,5 +1,7 @@
 """Duplicate lines across documents, also with one character more, less or changed.
 
+Short lines are duplicates only when they are the same.
+
 Two lines are within one edit exactly when one variant is common to both: the line
 with one character taken out at the same place, or the line with one character taken out
 and the other line as it is. Lines emit their variants as hashed keys, equal keys are
@@ -18,27 +20,39 @@ from pyspark.sql import functions as F
 
 from reelwork.session import shared_dir
 
-#: Shorter lines (brackets, rules, blank lines) structure a text and are never removed.
+#: In shorter lines one character can make another word, so they are only removed when they equal an earlier line.
 MIN_CHARS = 20
+#: Short lines without a letter or digit (brackets, rules, blank lines) structure a text and are never removed.
+IN_WORD = r"[\p{L}\p{N}]"
 #: Parts of a line between the halves and the single characters.
 PARTS = 8
 LINES, KEPT = "_lines_of_text", "_lines_kept"
 
 
+def compared(line: Column) -> Column:
+    """A line as it is compared: trimmed and in lower case."""
+    return F.lower(F.trim(line))
+
+
+def may_repeat(line: Column) -> Column:
+    """Whether a line, as it is compared, is removed when it repeats an earlier one."""
+    return (F.length(line) >= MIN_CHARS) | line.rlike(IN_WORD)
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line) of all lines long enough to compare, trimmed and in lower case."""
+    """(doc_id, line_no, line) of all lines that may repeat an earlier one, as they are compared."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    return lines.select("doc_id", "line_no", F.lower(F.trim("raw")).alias("line")).where(F.length("line") >= MIN_CHARS)
+    return lines.select("doc_id", "line_no", compared(F.col("raw")).alias("line")).where(may_repeat(F.col("line")))
 
 
 def half_keys(line: Column) -> list[Column]:
-    """Keys of both halves, cut for the line's own length and for a line with one character more."""
+    """Keys of both halves, cut for the line's own length and for a line with one character more; null for short lines."""
     size = F.length(line)
     keys = []
     for total in (size, size + 1):
         head = F.floor(total / 2).cast("int")
         keys += [F.xxhash64(total, F.lit(0), F.substring(line, F.lit(1), head)), F.xxhash64(total, F.lit(1), F.substring(line, size - (total - head) + 1, total - head))]
-    return keys
+    return [F.when(size >= MIN_CHARS, key) for key in keys]
 
 
 def parts_of(line: str, missing: int) -> str:
@@ -68,7 +82,7 @@ def with_partner(rows: DataFrame, key: str) -> DataFrame:
 
 def repeated_near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(doc_id, line_no) of distinct lines that are one edit away from an earlier distinct line."""
-    halves = distinct.select("first.doc_id", "first.line_no", F.explode(F.array(*[f"half{k}" for k in range(4)])).alias("half"))
+    halves = distinct.select("first.doc_id", "first.line_no", F.explode(F.array(*[f"half{k}" for k in range(4)])).alias("half")).where("half is not null")
     likely = with_partner(halves, "half").select("doc_id", "line_no").distinct().checkpoint()
     few = docs.select("doc_id", "text").join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = lines_of(few).join(likely, ["doc_id", "line_no"]).distinct().select(F.struct("doc_id", "line_no").alias("at"), "line").checkpoint()
@@ -83,7 +97,7 @@ def repeated_near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Documents without the lines that equal, but for one edit at most, a line before them.
+    """Documents without the lines that equal a line before them, long lines also those with one edit.
 
     Before means a smaller doc_id, then a smaller line number. Adds `n_lines` and
     `n_dropped`. All rows stay; a text that loses all its lines becomes empty. Null texts
@@ -100,8 +114,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     rest = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     # the lines take the place of the text, so that they are split once
     joined = docs.select(*rest).withColumn(LINES, F.split("text", "\n")).withColumn("text", F.lit("")).join(kept, "doc_id", "left")
-    short = F.filter(F.transform(LINES, lambda line, i: F.when(F.length(F.trim(line)) < MIN_CHARS, i)), lambda i: i.isNotNull())
-    order = F.array_sort(F.concat(short, F.coalesce(KEPT, F.array().cast("array<int>"))))
+    structure = F.filter(F.transform(LINES, lambda line, i: F.when(~may_repeat(compared(line)), i)), lambda i: i.isNotNull())
+    order = F.array_sort(F.concat(structure, F.coalesce(KEPT, F.array().cast("array<int>"))))
     left = F.when(F.col("doc_id").isNull(), F.col(LINES)).otherwise(F.transform(order, lambda i: F.get(LINES, i)))
     size = F.coalesce(F.size(F.when(F.col(LINES).isNotNull(), F.col(LINES))), F.lit(0))
     done = joined.withColumn(KEPT, left).withColumns({"n_lines": size, "n_dropped": size - F.coalesce(F.size(F.when(F.col(KEPT).isNotNull(), F.col(KEPT))), F.lit(0)), "text": F.array_join(KEPT, "\n")})

@@ -61,10 +61,10 @@ def within_one_edit(a: str, b: str) -> bool:
 
 def test_line_dedup_equals_comparing_all_lines(spark):
     choose = random.Random(4)
-    base = ["".join(choose.choice("abcdé ") for _ in range(choose.randint(18, 40))) for _ in range(25)]
+    base = ["".join(choose.choice("abcdé ") for _ in range(choose.randint(18, 40))) for _ in range(25)] + ["", "}", "- - -", "Menu", "menu "]
 
     def changed(line: str) -> str:
-        for _ in range(choose.choice([0, 0, 1, 1, 2])):
+        for _ in range(choose.choice([0, 0, 1, 1, 2]) if len(line) > 10 else 0):
             k = choose.randrange(len(line))
             line = line[:k] + choose.choice(["", "x", "y" + line[k]]) + line[k + 1 :]
         return line
@@ -76,10 +76,10 @@ def test_line_dedup_equals_comparing_all_lines(spark):
         for raw in text.split("\n"):
             line = raw.strip(" ").lower()
             long = len(line) >= line_dedup.MIN_CHARS
-            if not (long and any(within_one_edit(line, other) for other in seen)):
+            near = long and any(within_one_edit(line, other) for other in seen if len(other) >= line_dedup.MIN_CHARS)
+            if not (near or line in seen and any(map(str.isalnum, line))):
                 kept.append(raw)
-            if long:
-                seen.append(line)
+            seen.append(line)
         want[i] = "\n".join(kept)
     found = line_dedup.drop_repeated_lines(documents(spark, rows))
     assert {r.doc_id: r.text for r in found.collect()} == want
