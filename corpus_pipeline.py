@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelwork.llm.benchmark_leaks import mark_leaks
 from reelwork.llm.language_id import identify, trained_on
-from reelwork.llm.line_dedup import drop_repeated_lines
+from reelwork.llm.line_dedup import MIN_CHARS, drop_repeated_lines
 from reelwork.llm.near_duplicates import duplicate_classes
 from reelwork.llm.pieces import MODEL_FILE, encode_documents
 from reelwork.session import new_work_dir
@@ -43,8 +43,15 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop repeated lines, and documents of which no line is left."""
-    return unpacked(drop_repeated_lines(packed(docs)).where("n_dropped = 0 or n_dropped < n_lines"), docs)
+    """Drop repeated lines, and documents of which these leave no word or a scrap only.
+
+    A scrap has fewer letters and digits than a line long enough to compare has characters,
+    where more than that was dropped. As a document of its own it would match no copy.
+    """
+    found = drop_repeated_lines(packed(docs).withColumn("_chars", F.length("text")))
+    left = F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]+", ""))
+    few_dropped = F.col("_chars") - F.length("text") < MIN_CHARS
+    return unpacked(found.where((F.col("n_dropped") == 0) | (left >= MIN_CHARS) | (left > 0) & few_dropped), docs)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

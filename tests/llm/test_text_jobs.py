@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from reelwork.llm import benchmark_leaks, compression_rules, language_id, line_dedup, near_duplicates, personal_data, quality_model, secret_scan, toxicity
 from reelwork.llm.components import components
 from reelwork.llm.labelled import labelled_sample
@@ -85,6 +86,14 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert {r.doc_id: r.text for r in found.collect()} == want
 
 
+def test_copies_leave_no_scraps_of_lines(spark):
+    text = "A line that is long enough to compare.\nShort one.\n\nAnother line that is long enough."
+    verse = "A line that is long enough to compare.\nnew words\nin short lines\nthat stay"
+    rows = [(1, text), (2, text), (3, text.replace("Short one", "Short two")), (4, verse), (5, "Short one.\nHello Bob"), (6, ""), (7, None)]
+    found = corpus_pipeline.new_lines(spark, documents(spark, [(i, t, "en") for i, t in rows]), "")
+    assert {r.doc_id: r.text for r in found.collect()} == {1: text, 4: verse.partition("\n")[2], 5: "Hello Bob", 6: "", 7: None}
+
+
 def test_near_copies_share_a_class(spark):
     rows = []
     for k in range(12):
