@@ -1,8 +1,12 @@
-"""Benchmark items that occur in documents, whole but for a few edits.
+"""Benchmark items that occur in documents, whole or in part, but for a few edits.
 
-By the q-gram lemma, a passage within k edits of an item of m characters shares at
+Long items are searched by overlapping parts, each with its own edits, so that an item is
+found where a document quotes a piece of it only. An item that occurs as a whole within
+the edits has at least one part that does.
+
+By the q-gram lemma, a passage within k edits of a part of m characters shares at
 least m - q + 1 - k * q q-grams with it, and these lie on neighbouring diagonals of the
-(text, item) plane. Shared q-grams are counted in bands of diagonals that overlap by
+(text, part) plane. Shared q-grams are counted in bands of diagonals that overlap by
 half; only bands that reach the bound are aligned, within the band.
 
 Letters and digits are compared in lower case; everything between them is one blank.
@@ -28,6 +32,9 @@ EDITS = 0.07
 #: Common q-grams that a band needs at least; short items are allowed fewer edits for it.
 MIN_COMMON = 5
 MIN_CHARS = Q + MIN_COMMON - 1
+#: Characters of a part of a longer item, and from one part to the next. Any quotation of PART + STEP characters holds a whole part.
+PART = 100
+STEP = 25
 #: Items are searched in blocks of about so many characters; one block at a time is sent to the tasks.
 BLOCK_CHARS = 2_000_000
 SLICE = 1_000_000
@@ -57,9 +64,14 @@ def grams(points: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
+def part_starts(size: int) -> list[int]:
+    """Where the parts of an item of so many characters begin; the last one ends with the item."""
+    return [*range(0, size - PART, STEP), max(size - PART, 0)]
+
+
 @dataclass
 class Items:
-    """A block of items: their characters, and all their q-grams sorted by hash."""
+    """The parts of a block of items: id of the item, characters, and all their q-grams sorted by hash."""
 
     ids: np.ndarray
     points: np.ndarray
@@ -75,8 +87,8 @@ class Items:
     def of(cls, ids: list[int], texts: list[str]) -> Items:
         points, offsets, _ = plain(texts)
         parts = [points[a : b - (b > a and points[b - 1] == 32)] for a, b in zip(offsets, offsets[1:])]
-        good = [k for k, part in enumerate(parts) if len(part) >= MIN_CHARS]
-        parts = [parts[k] for k in good]
+        good = [(k, at) for k, part in enumerate(parts) if len(part) >= MIN_CHARS for at in part_starts(len(part))]
+        parts = [parts[k][at : at + PART] for k, at in good]
         sizes = np.array([len(p) for p in parts], np.int64)
         edits = np.minimum(sizes * EDITS, (sizes - Q + 1 - MIN_COMMON) / Q).astype(np.int64)
         keys = np.concatenate([grams(p) for p in parts]) if parts else np.zeros(0, np.uint64)
@@ -86,7 +98,7 @@ class Items:
         seen = np.zeros(1 << 20, bool)
         seen[keys >> np.uint64(44)] = True
         joined = np.concatenate(parts) if parts else points[:0]
-        return cls(np.array(ids, np.int64)[good], joined, np.concatenate([[0], np.cumsum(sizes)]), edits, sizes - Q + 1 - edits * Q, keys[order], owners[order], places[order], seen)
+        return cls(np.array([ids[k] for k, _ in good], np.int64), joined, np.concatenate([[0], np.cumsum(sizes)]), edits, sizes - Q + 1 - edits * Q, keys[order], owners[order], places[order], seen)
 
 
 def candidates(items: Items, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -147,10 +159,10 @@ def align(items: Items, found: np.ndarray, points: np.ndarray, offsets: np.ndarr
 
 
 def find_leaks(items: Items, texts: list[str]) -> list[dict[int, tuple[int, int]]]:
-    """For every text, the items in it with the source range of one passage."""
+    """For every text, the items in it with the source range of the longest passage."""
     points, offsets, kept = plain(texts)
     source = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-    out: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
+    passages: list[dict[int, list[tuple[int, int]]]] = [{} for _ in texts]
     found = np.array(list(candidates(items, points, offsets)) if len(items.ids) else [], np.int64).reshape(-1, 4)
     for lo in range(0, len(found), 256):
         some = found[lo : lo + 256]
@@ -160,8 +172,19 @@ def find_leaks(items: Items, texts: list[str]) -> list[dict[int, tuple[int, int]
             place = kept[offsets[text] : offsets[text + 1]] - source[text]
             end = int(np.clip(ends[k], 1, len(place)))
             size = int(items.offsets[item + 1] - items.offsets[item])
-            out[text].setdefault(int(items.ids[item]), (int(place[max(end - size, 0)]), int(place[end - 1]) + 1))
-    return out
+            passages[text].setdefault(int(items.ids[item]), []).append((int(place[max(end - size, 0)]), int(place[end - 1]) + 1))
+    return [{item: longest(spans) for item, spans in found.items()} for found in passages]
+
+
+def longest(spans: list[tuple[int, int]]) -> tuple[int, int]:
+    """The longest range that overlapping spans cover together; the first one of equal length."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return max(joined, key=lambda span: span[1] - span[0])
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -92,6 +92,17 @@ def test_leaks_within_the_edits_and_no_further():
     assert texts[2][start:end] == item
 
 
+def test_leaks_of_a_part_of_a_long_item():
+    choose = random.Random(7)
+    item = " ".join("".join(choose.choice("abdeilnorst") for _ in range(choose.randint(2, 9))) for _ in range(60))
+    items = benchmark_leaks.Items.of([5], [item])
+    enough = benchmark_leaks.PART + benchmark_leaks.STEP
+    for start in range(0, len(item) - enough, 7):
+        text = f"other words {item[start : start + enough]} and more"
+        assert [*benchmark_leaks.find_leaks(items, [text])[0]] == [5]
+    assert benchmark_leaks.find_leaks(items, [item[:60], f"before {item} after"]) == [{}, {5: (7, 7 + len(item))}]
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     choose = random.Random(2)
     words = [f"w{choose.randint(0, 99999)}" for _ in range(3000)]
