@@ -31,7 +31,7 @@ DIGIT = re.compile(r"[0-9]")
 LOOK_ALIKE = {
     "а": "a", "в": "b", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "ӏ": "l", "м": "m", "о": "o", "р": "p", "ԛ": "q", "ѕ": "s", "т": "t", "ѵ": "v", "ԝ": "w", "х": "x", "у": "y",
     "А": "A", "В": "B", "С": "C", "Е": "E", "Н": "H", "І": "I", "Ј": "J", "К": "K", "М": "M", "О": "O", "Р": "P", "Ѕ": "S", "Т": "T", "Х": "X", "У": "Y",
-    "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i", "ɑ": "a", "ɡ": "g",
+    "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i", "ɑ": "a", "ɡ": "g", "ſ": "s", "İ": "I",
 }
 INVISIBLE = "­​‌‍⁠﻿"
 DIGIT_WORDS = {
@@ -59,14 +59,15 @@ REWRITES = re.compile(
     re.I,
 )
 BRACKETED = re.compile(r"[\[({<]\s?(?:at|dot|@|\.)\s?[\])}>]")
-HOST_AT = re.compile(rf" at {_LABEL}\.[a-z0-9]")
-SPELLED_RUN = re.compile(rf"(?:\b(?:{_WORD})\b[ -]?(?:dot )?){{4}}")
+HOST_AT = re.compile(r" at {1,2}[a-z0-9-]+\.[a-z0-9-]")
+#: Two spelled digits in a row, or one after a sign that may stand for a dot.
+SPELLED = re.compile(rf"(?:{_WORD})[ -]?(?:{_WORD})|[.\])](?:{_WORD})\b")
 DIGIT_LETTER = re.compile(r"[0-9][oli][0-9 -]")
 ODD_NAME = re.compile(r"[A-Za-z0-9._%+-]*[0-9._%+-][A-Za-z0-9._%+-]*\Z")
 
 
 def may_hide(text: str) -> bool:
-    """Quick test for anything that REWRITES could change to make an address or a number."""
+    """Quick test for anything that REWRITES could change; true for every text that `rewrite` changes."""
     text = text.lower()
     return bool(
         " dot " in text
@@ -74,7 +75,8 @@ def may_hide(text: str) -> bool:
         or "@ " in text
         or BRACKETED.search(text)
         or HOST_AT.search(text)
-        or not DIGIT_WORDS.keys().isdisjoint(text.replace("-", " ").split()) and SPELLED_RUN.search(text)
+        or "plus " in text
+        or SPELLED.search(text)
         or DIGIT_LETTER.search(text)
     )
 

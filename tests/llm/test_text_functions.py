@@ -65,6 +65,23 @@ def test_disguises_are_found_at_their_source(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in plain + further if k == kind][-1] == (kind, found)
 
 
+def test_quick_test_loses_no_disguise():
+    choose = random.Random(5)
+    # made-up pieces of numbers and addresses
+    pieces = ["+1", "555", "4567", "10", "one", "Two", "three", "four", "plus", "at", "dot", "(dot)", "@", "jo.d", "x-y.org", "mail", "2O1", "l", ".", ")", "-", "été"]
+    table = personal_data.look_alikes()
+    changed = 0
+    for _ in range(20_000):
+        text = "".join(choose.choice(pieces) + choose.choice(["", " ", " ", " ", "  "]) for _ in range(choose.randint(2, 9)))
+        if personal_data.rewrite(text, text)[0] != text:
+            changed += 1
+            assert personal_data.may_hide(text), text
+    assert changed > 1000
+    assert personal_data.disguised_spans("+1 555 one two ſix 4567", table) == [("phone", 0, 23)]
+    text = "call +1 555 one two three 4567 now"
+    assert [text[a:b] for _, a, b in personal_data.disguised_spans(text, table)] == ["+1 555 one two three 4567"]
+
+
 def test_plain_words_are_no_disguise():
     find = personal_data.finder()
     for text in ("meet at noon. dot dot dot", "look at example.com", "one two three four and five", "he was at the. Then"):
