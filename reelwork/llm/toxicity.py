@@ -21,7 +21,8 @@ from reelwork.llm.labelled import held_out, labelled_sample
 from reelwork.llm.text_arrays import code_points, gather_index, letter_table, mix, slices, span_hashes, strings, word_spans
 
 WINDOW = 32
-STRIDE = 24
+#: Half a window at most, so that a passage of half a window lies in one as a whole, wherever it stands.
+STRIDE = 16
 GRAM = 4
 #: Labelled texts of each label that training reads at most.
 TRAINING_TEXTS = 3000

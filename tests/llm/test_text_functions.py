@@ -10,7 +10,7 @@ import pytest
 from reelwork.llm import benchmark_leaks, compression_rules, personal_data, secret_scan, weighted_sampling
 from reelwork.llm.gated_network import Network
 from reelwork.llm.pieces import MODEL_FILE, Encoder, PieceModel
-from reelwork.llm.toxicity import read_words, windows
+from reelwork.llm.toxicity import WINDOW, read_words, windows
 
 ODD_TEXTS = ["", " ", "   a", "a   ", "\n\n", "a\tb", "<s>", "<0x41>", "a" * 300, "你好世界", "🎉🎉 ok", " " * 37 + "x", "x" + " " * 100, "a  b   c", "é\r\n", "\x00 z"]
 
@@ -149,6 +149,12 @@ def test_network_gradients():
         assert np.isclose((up - down) / 2e-4, grad[name][at], rtol=1e-2, atol=1e-6)
 
 
+def test_a_passage_of_half_a_window_is_whole_in_one():
+    start, end, _ = windows(np.array([0, 300]))
+    for at in range(300 - WINDOW // 2 + 1):
+        assert ((start <= at) & (at + WINDOW // 2 <= end)).any()
+
+
 def test_windows_cover_all_words():
     start, end, owner = windows(np.array([0, 0, 5, 105]))
     assert owner.tolist()[0] == 1 and end.max() == 105
