@@ -1,10 +1,9 @@
-"""Secrets in texts: plain patterns, and credentials whose parts lie near each other.
+"""Secrets in texts: plain patterns, and credentials whose parts lie in one paragraph.
 
 A bare identifier, a random-looking string or a service address is weak evidence alone.
-Each such part is an interval of characters, widened by REACH, in a scope (the text
-between two blank lines). An interval join within the scope links parts of different
-roles, and only linked identifiers and keys are reported: a key needs an identifier or
-an address beside it, an identifier needs a key.
+Each such part has a scope, the text between two blank lines. Parts of different roles in
+one scope are linked, however far apart, and only linked identifiers and keys are reported: a key needs an identifier or
+an address with it, an identifier needs a key.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from reelwork.llm.spans import Span, with_spans
 
 PLAIN = ("assign", "access", "hex")
 KINDS = (*PLAIN, "id", "key")
-REACH = 200
 MIN_KEY = 16
 MIN_BITS = 3.5
 
@@ -68,7 +66,7 @@ def linked_parts(text: str, plain: list[Span]) -> list[Span]:
 
     def scope(span: tuple[int, int]) -> tuple[int, int]:
         k = bisect_left(blanks, span[0])
-        return max(span[0] - REACH, blanks[k - 1] if k else 0), min(span[1] + REACH, blanks[k] if k < len(blanks) else len(text))
+        return blanks[k - 1] if k else 0, blanks[k] if k < len(blanks) else len(text)
 
     found = [("key", *s) for s in keys if any(overlaps(o, *scope(s)) for o in (identifiers, access, endpoints))]
     found += [("id", *s) for s in identifiers if any(overlaps(o, *scope(s)) for o in (keys, merged(known_keys)))]

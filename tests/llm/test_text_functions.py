@@ -98,6 +98,12 @@ def test_weak_credential_parts_need_company():
     assert [k for k, _, _ in secret_scan.find("Password = 'abc123xyz'")[0]] == ["assign"]
 
 
+def test_credential_parts_are_linked_in_a_long_block():
+    # a made-up configuration with a made-up key
+    text = "user: morgan.lee\n" + "colour = blue\n" * 60 + "key is hR7kQ2mZ9xW4tB6vN1pL"
+    assert sorted(k for k, _, _ in secret_scan.find(text)[1]) == ["id", "key"]
+
+
 def test_leaks_within_the_edits_and_no_further():
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew potent ale"
     items = benchmark_leaks.Items.of([5, 6], [item, "short"])
