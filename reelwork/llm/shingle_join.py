@@ -3,8 +3,8 @@
 A text's shingles are hashed into groups, and the numbers of shingles in the groups are a
 point. Two texts have at most the summed minima of their coordinates in common, and a
 text and all points below a node of an R-tree at most the summed minima with the
-node's upper corner. The tree hands out the few pairs that can be similar enough, and these
-are verified on the whole sets.
+node's upper corner. Texts for which a tree has no other point within this bound are done; those of
+the others are sent for, and the pairs within the bound are verified on the whole sets.
 
 One tree over all texts would have to be searched from every task, so texts are dealt to many
 small ones first. Ordered from rare to frequent, two similar sets share one of their first
@@ -43,6 +43,7 @@ PART_CHARS = 8_000_000
 #: Shingle frequencies are counted by hash in a table of 2**COUNTER_BITS counters, whatever the size of the corpus.
 COUNTER_BITS = 20
 COUNTERS_IN_ROW = 1024
+SLOTS = 1 << 18
 
 
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,17 +79,17 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     schema = T.StructType([T.StructField("at", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        total = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             texts = strings(batch.column(0))
             for lo, hi in slices(texts):
-                total += np.bincount(counter_of(shingle_sets(texts[lo:hi])[0]), minlength=len(total))
+                total += np.bincount(counter_of(shingle_sets(texts[lo:hi])[0]), minlength=len(total)).astype(np.uint32)
         rows = total.reshape(-1, COUNTERS_IN_ROW)
         used = np.flatnonzero(rows.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([rows[k].tobytes() for k in used], pa.binary())], schema.names)
 
     def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.int64) for x in rows["counts"].to_pylist())
+        total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in rows["counts"].to_pylist())
         return pa.table({"at": pa.array([rows["at"][0].as_py()], pa.int32()), "counts": pa.array([total.tobytes()], pa.binary())})
 
     table = np.zeros(((1 << COUNTER_BITS) // COUNTERS_IN_ROW, COUNTERS_IN_ROW), np.int64)
@@ -97,6 +98,12 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
+def count_vectors(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles of every set fall into each group, in a row for each set."""
+    at = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64)
+    return np.bincount(at, minlength=len(sizes) * GROUPS).reshape(len(sizes), GROUPS).astype(np.int32)
+
+
 def first_shingles(found: np.ndarray, offsets: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The rarest shingles of every text, one more than a similar text can lack, and how many they are."""
     sizes = np.diff(offsets)
@@ -108,9 +115,9 @@ def first_shingles(found: np.ndarray, offsets: np.ndarray, frequency: np.ndarray
 
 
 def described(docs: DataFrame, frequency: Broadcast, percent: int) -> DataFrame:
-    """(doc_id, text_hash, chars, n_shingles, digest, keys): size and digest of every text's set, and its rarest shingles."""
+    """(doc_id, text_hash, chars, n_shingles, set_no, counts, keys): size, digest and count vector of every text's set, and its rarest shingles."""
     given = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"), "text")
-    added = [T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
+    added = [T.StructField("n_shingles", T.LongType()), T.StructField("set_no", T.LongType()), T.StructField("counts", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
     schema = T.StructType([*given.schema.fields[:3], *added])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +126,10 @@ def described(docs: DataFrame, frequency: Broadcast, percent: int) -> DataFrame:
             for lo, hi in slices(texts):
                 found, offsets = shingle_sets(texts[lo:hi])
                 keys, taken = first_shingles(found, offsets, frequency.value, percent)
-                digests = [hashlib.blake2b(found[a:b].tobytes(), digest_size=16).digest() for a, b in zip(offsets, offsets[1:])]
+                digests = b"".join(hashlib.blake2b(found[a:b].tobytes(), digest_size=8).digest() for a, b in zip(offsets, offsets[1:]))
+                counts = [row.tobytes() for row in count_vectors(found, np.diff(offsets))]
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(keys.view(np.int64)))
-                columns = [*batch.slice(lo, hi - lo).columns[:3], pa.array(np.diff(offsets), pa.int64()), pa.array(digests, pa.binary()), lists]
+                columns = [*batch.slice(lo, hi - lo).columns[:3], pa.array(np.diff(offsets), pa.int64()), pa.array(np.frombuffer(digests, np.int64)), pa.array(counts, pa.binary()), lists]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return given.mapInArrow(describe, schema)
@@ -157,9 +165,7 @@ def spanning_links(sets: list[np.ndarray], label: np.ndarray, asks: np.ndarray,
     `asks` and `answers` tell which sets are looked up and which are found.
     """
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    at = owner * GROUPS + (np.concatenate(sets) % np.uint64(GROUPS)).astype(np.int64)
-    counts = np.bincount(at, minlength=len(sets) * GROUPS).reshape(len(sets), GROUPS)
+    counts = count_vectors(np.concatenate(sets), sizes)
     points = np.flatnonzero(answers)
     points = points[np.lexsort((sizes[points], label[points]))]
     tree, label, links = CountTree(counts[points], sizes[points]), label.copy(), []
@@ -192,6 +198,26 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def with_near_point(members: DataFrame, percent: int) -> DataFrame:
+    """(tree, set_no, chars) of the members (tree, set_no, chars, n_shingles, counts) for which their tree has another point within the bound."""
+    schema = members.select("tree", "set_no", "chars").schema
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches):
+            group, sizes = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy()
+            counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+            near = np.zeros(len(group), bool)
+            edges = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            for lo, hi in zip(edges, np.append(edges[1:], len(group))):
+                tree = CountTree(counts[lo:hi], sizes[lo:hi])
+                for k in range(lo, hi):
+                    near[k] = len(tree.search(counts[k], sizes[k], percent)) > 1
+            kept = rows.select(schema.names).filter(pa.array(near)).combine_chunks()
+            yield from kept.to_batches()
+
+    return members.select("tree", "set_no", "chars", "n_shingles", "counts").repartition("tree").sortWithinPartitions("tree").mapInArrow(search, schema)
+
+
 def search_trees(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) from rows (tree, asks, answers, set_no, label), the sets' texts being given as (set_no, text)."""
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
@@ -213,13 +239,41 @@ def search_trees(members: DataFrame, texts: DataFrame, percent: int) -> DataFram
     return rows.repartition("tree").sortWithinPartitions("tree").mapInArrow(search, schema)
 
 
-def shared_buckets(sets: DataFrame) -> DataFrame:
-    """(key, set_no, parts) for sets that have a rare shingle in common; of shingles that the same sets share, one is kept."""
-    rows = sets.select("set_no", "chars", F.explode("keys").alias("key")).repartition("key")
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """(key, set_no, chars, n, parts) from rows (key, set_no, chars): of keys that the same sets have, one is kept, and none that one set has alone."""
     held = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("set_no").alias("head"), F.bit_xor(F.xxhash64("set_no")).alias("all"), F.sum("chars").alias("chars")).where("n > 1")
     kept = held.groupBy("n", "head", "all", "chars").agg(F.min("key").alias("key"))
     parts = F.greatest(F.ceil(F.col("n") / PART_TEXTS), F.ceil(F.col("chars") / PART_CHARS))
-    return rows.select("key", "set_no").join(kept.select("key", parts.cast("int").alias("parts")), "key")
+    return rows.join(kept.select("key", "n", parts.cast("int").alias("parts")), "key").select("key", "set_no", "chars", "n", "parts")
+
+
+def without_subsets(buckets: DataFrame) -> DataFrame:
+    """The buckets without those whose sets all have the same largest bucket, as they meet there."""
+    largest = buckets.groupBy("set_no").agg(F.max(F.struct("n", "key")).getField("key").alias("largest"))
+    inside = buckets.join(largest, "set_no").groupBy("key").agg(F.min("largest").alias("one"), F.max("largest").alias("other"))
+    return buckets.join(inside.where("one = other and one <> key").select("key"), "key", "left_anti")
+
+
+def shared_buckets(rows: DataFrame, percent: int) -> DataFrame:
+    """(key, set_no, chars, n, parts): sets that have a rare shingle in common and a point of another one near them."""
+    keyed = rows.select("set_no", "chars", F.explode("keys").alias("key")).repartition("key").groupBy("key", "set_no").agg(F.max("chars").alias("chars"))
+    shared = without_repeats(keyed).checkpoint()
+    points = rows.select("set_no", "n_shingles", "counts").dropDuplicates(["set_no"])
+    near = with_near_point(shared.where("parts = 1").withColumnRenamed("key", "tree").join(points, "set_no"), percent).withColumnRenamed("tree", "key").checkpoint()
+    return without_subsets(without_repeats(near).union(shared.where("parts > 1")).checkpoint()).checkpoint()
+
+
+def texts_of(docs: DataFrame, rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """(set_no, text) of the sets in buckets.
+
+    A table of at most SLOTS numbers, sent to all tasks, keeps most other texts from being moved.
+    """
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("one")
+    wanted = rows.join(buckets.select("set_no").distinct(), "set_no", "left_semi").groupBy("set_no").agg(one).select("set_no", F.col("one.doc_id").alias("of"), F.col("one.text_hash").alias("hash")).checkpoint()
+    own = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    slots = wanted.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct()
+    likely = own.withColumn("slot", F.pmod("text_hash", F.lit(SLOTS))).join(F.broadcast(slots), "slot", "left_semi")
+    return likely.join(wanted, (likely["text_hash"] == wanted["hash"]) & likely["doc_id"].eqNullSafe(wanted["of"])).select("set_no", "text")
 
 
 def links_across_parts(buckets: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -248,22 +302,20 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared_dir(spark)  # sets the folder of checkpoints
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))  # of a fixed size
     rows = described(docs, frequency, percent).checkpoint()
-    one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "chars", "keys")).alias("one")
-    sets = rows.where("n_shingles > 0").groupBy("digest").agg(one).select("digest", "one.*", F.monotonically_increasing_id().alias("set_no")).checkpoint()
-    buckets = shared_buckets(sets).checkpoint()
-    wanted = sets.join(buckets.select("set_no").distinct(), "set_no", "left_semi").select("set_no", F.col("doc_id").alias("of"), "text_hash")
-    own = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    texts = own.join(wanted, (own["text_hash"] == wanted["text_hash"]) & own["doc_id"].eqNullSafe(wanted["of"])).select("set_no", "text")
+    buckets = shared_buckets(rows, percent)
+    texts = texts_of(docs, rows, buckets)
+    in_parts = not buckets.where("parts > 1").isEmpty()
+    if in_parts:
+        texts = texts.checkpoint()  # they are sent twice
     part = F.pmod(F.xxhash64("set_no"), "parts")
     within = buckets.select(F.xxhash64("key", part).alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"))
     links = search_trees(within, texts, percent).distinct().checkpoint()
-    if not buckets.where("parts > 1").isEmpty():
+    if in_parts:
         links = links.union(links_across_parts(buckets, components(links), texts, percent)).distinct().checkpoint()
-    of_set = sets.select("digest", "set_no").join(components(links).withColumnRenamed("id", "set_no"), "set_no", "left").select("digest", F.coalesce("class_id", "set_no").alias("class_id"))
-    classes = rows.select("digest", "doc_id").join(of_set, "digest")
-    least = classes.groupBy("class_id").agg(F.min("doc_id").alias("component_id"))
-    of_digest = of_set.join(least, "class_id").select("digest", "component_id")
-    found = rows.select("doc_id", "n_shingles", "digest").join(of_digest, "digest", "left")
+    found = rows.select("doc_id", "n_shingles", "set_no").join(components(links).withColumnRenamed("id", "set_no"), "set_no", "left")
+    found = found.withColumn("class_id", F.when(F.col("n_shingles") > 0, F.coalesce("class_id", "set_no")))
+    least = found.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("component_id"))
+    found = found.join(least, "class_id", "left")
     return found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
