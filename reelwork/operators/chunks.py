@@ -128,10 +128,27 @@ def chunk_layout(kept: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame
     )
 
 
+def without_overlaps(kept: DataFrame, layout: DataFrame) -> DataFrame:
+    """The kept chunks without the bytes that an earlier chunk of the file holds too."""
+    cut = F.greatest(F.col("covered_to") - F.col("start"), F.lit(0))
+    rows = kept.join(layout.select(*CHUNK_KEY, "covered_to"), CHUNK_KEY).withColumn("_cut", F.coalesce(cut, F.lit(0)).cast("int"))
+    rows = rows.where((F.col("_cut") < F.col("length")) | (F.col("_cut") == 0))
+    changed = {"start": F.col("start") + F.col("_cut"), "length": F.col("length") - F.col("_cut"), "content": F.substring("content", F.col("_cut") + 1, F.octet_length("content"))}
+    return rows.withColumns(changed).select(*kept.columns)
+
+
 def framed_chunks(chunks: DataFrame, ahead_bytes: int = DEFAULT_AHEAD) -> DataFrame:
-    """Latest chunks joined with their layout (run bounds and read-ahead)."""
+    """Latest chunks joined with their layout (run bounds and read-ahead).
+
+    Where chunks overlap, the bytes of the one that starts first count, and the other one
+    begins where it ends. So every byte of a file is in one chunk.
+    """
     kept = latest_chunks(chunks)
-    return kept.join(chunk_layout(kept, ahead_bytes), CHUNK_KEY)
+    layout = chunk_layout(kept, ahead_bytes)
+    if not layout.where("covered_to > start").isEmpty():
+        kept = without_overlaps(kept, layout)
+        layout = chunk_layout(kept, ahead_bytes)
+    return kept.join(layout, CHUNK_KEY)
 
 
 def code_positions(buf: np.ndarray, limit: int) -> np.ndarray:

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwork.operators.chunks import CHUNK_KEY, framed_chunks, latest_chunks, latest_lengths
+from reelwork.operators.codes import scan_codes
 from reelwork.operators.frames import join_bytes
 from reelwork.operators.scan import exclusive_scan, materialize
 
 RECHUNK_SIZE = 65_536
 SPLIT_SIZE = 1_000_000
+SEQUENCE_HEADER = 0xB3
 
 
 def last_segment(path: Column) -> Column:
@@ -137,6 +139,37 @@ def rechunk_files(chunks: DataFrame, size: int = RECHUNK_SIZE) -> DataFrame:
     return rechunk_files_with_quarantine(chunks, size)[0]
 
 
+def decodable_chunks(chunks: DataFrame, files: DataFrame, block: int = RECHUNK_SIZE) -> DataFrame:
+    """Elementary streams cut where a sequence header begins, so that each chunk can be decoded by itself.
+
+    In every stretch without a missing byte, the first header that begins in a block of
+    `block` file offsets is a cut. A stretch is cut into (file_name, start, length,
+    at_header, content) from its first byte or a cut up to the next cut; only its
+    first chunk can begin without a header. How the bytes were delivered does not matter.
+
+    Each delivered chunk is cut by itself. Its first bytes belong to the last cut before
+    it, which is looked up over one small row per chunk, and pieces of one new chunk meet in one group.
+    """
+    streams = catalog_reconcile(files, chunks).where("container = 'es'").select(F.col("name").alias("file_name"))
+    framed = framed_chunks(chunks.join(streams, "file_name", "left_semi"))
+    headers = scan_codes(framed, passthrough=("run_id",), after_bytes=0).where(F.col("code") == SEQUENCE_HEADER)
+    first = headers.groupBy("file_name", "run_id", F.floor(F.col("offset") / block)).agg(F.min(F.struct("offset", "chunk_start")).alias("cut"))
+    in_chunk = first.groupBy("file_name", F.col("cut.chunk_start").alias("start")).agg(F.array_sort(F.collect_list("cut.offset")).alias("cuts"))
+    cuts = materialize(framed.select(*CHUNK_KEY, "run_id").join(in_chunk, CHUNK_KEY, "left"))
+    cuts = exclusive_scan(cuts, ["file_name", "run_id"], "start", F.element_at("cuts", -1), "last", "_before")
+    owner = F.coalesce("_before", "run_id")
+    opens = F.concat(F.array(owner), F.coalesce("cuts", F.array().cast("array<bigint>")))
+    rows = framed.where("length > 0").join(cuts.select(*CHUNK_KEY, opens.alias("opens")), CHUNK_KEY).select("file_name", "start", "end", "content", "opens", F.posexplode("opens").alias("_i", "cut"))
+    lo = F.greatest("start", "cut")
+    hi = F.coalesce(F.get("opens", F.col("_i") + 1), F.col("end"))
+    piece = F.substring("content", (lo - F.col("start") + 1).cast("int"), (hi - lo).cast("int"))
+    pieces = rows.where(lo < hi).select("file_name", "cut", lo.alias("lo"), piece.alias("piece"))
+    whole = pieces.groupBy("file_name", F.col("cut").alias("start")).agg(F.array_sort(F.collect_list(F.struct("lo", "piece"))).alias("p"))
+    whole = whole.select("file_name", "start", join_bytes(F.col("p.piece")).alias("content"))
+    at_header = F.substring("content", 1, 4) == F.unhex(F.lit("000001B3"))
+    return whole.select("file_name", "start", F.octet_length("content").cast("bigint").alias("length"), at_header.alias("at_header"), "content")
+
+
 def split_files_with_quarantine(chunks: DataFrame, size: int = SPLIT_SIZE) -> tuple[DataFrame, DataFrame]:
     """(pieces `<file>_chunk<i>` of whole files, files with a gap or not starting at 0)."""
     framed = framed_chunks(chunks)

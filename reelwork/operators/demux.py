@@ -113,8 +113,12 @@ def _pes_video_start(data: Column) -> Column:
     return (F.substring(data, 1, 3) == F.unhex(F.lit("000001"))) & byte_at(data, 3).between(*VIDEO_IDS)
 
 
-def demux_transport_stream_with_quarantine(chunks: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(ordered elementary-stream pieces of each file's video pid, files with a bad stream id)."""
+def transport_video(chunks: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(packets of each file's video pid that belong to its stream, files with a bad stream id).
+
+    Packets have their data, empty where a header fills the packet, its position `es_offset` in the
+    stream, and the `pts` of a header that begins in them.
+    """
     packets = ts_packet_rows(chunks, files)
     pids = files_of(files, "ts").select("file_name", "video_pid")
     video = packets.join(pids, "file_name").where(
@@ -129,11 +133,18 @@ def demux_transport_stream_with_quarantine(chunks: DataFrame, files: DataFrame)
     data = F.when(F.col("status") == "ok", F.substring("payload", strip + 1, F.lit(1 << 20))).when(
         F.col("status").isNull() & (F.col("prev_status") == "ok"), F.col("payload")
     )
-    contributed = marked.withColumn("data", data).where(F.col("data").isNotNull() & (F.octet_length("data") > 0))
+    contributed = marked.withColumn("data", data).where(F.col("data").isNotNull())
     bad = marked.where(F.col("status") == "bad_id").select("file_name").distinct()
     good = contributed.join(bad, "file_name", "left_anti").withColumn("_n", F.octet_length("data"))
     out = bytes_before(good, "_n", "es_offset")
-    return out.select("file_name", "offset", "es_offset", "data"), bad
+    pts = pes_stamp_udf(F.when(F.col("status") == "ok", F.substring("payload", 1, 40)))["pts"]
+    return out.select("file_name", "offset", pts.alias("pts"), "es_offset", "data"), bad
+
+
+def demux_transport_stream_with_quarantine(chunks: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ordered elementary-stream pieces of each file's video pid, files with a bad stream id)."""
+    packets, bad = transport_video(chunks, files)
+    return packets.where(F.octet_length("data") > 0).select("file_name", "offset", "es_offset", "data"), bad
 
 
 def demux_transport_stream(chunks: DataFrame, files: DataFrame) -> DataFrame:
@@ -171,15 +182,20 @@ def program_stream_packets(chunks: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def demux_program_stream(chunks: DataFrame, files: DataFrame) -> DataFrame:
-    """Ordered payloads of each complete program-stream file's wanted video track."""
+def program_video(chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """Packets of each complete program-stream file's wanted video track, with their data (may be empty), its position and the header's PTS."""
     framed = _ps_framed(chunks, files, False)
     packets, carried = walk_container(framed, "ps")
     wanted = packets.where(F.col("data_lo").isNotNull())
     data = assemble_data(wanted, carried)
-    rows = wanted.select("file_name", "chunk_start", "offset").join(data, ["file_name", "offset"])
-    rows = rows.where(F.octet_length("data") > 0).withColumn("_n", F.octet_length("data"))
-    return bytes_before(rows, "_n", "es_offset").select("file_name", "offset", "es_offset", "data")
+    rows = wanted.select("file_name", "chunk_start", "offset", "head").join(data, ["file_name", "offset"])
+    rows = bytes_before(rows.withColumn("_n", F.octet_length("data")), "_n", "es_offset")
+    return rows.select("file_name", "offset", pes_stamp_udf("head")["pts"].alias("pts"), "es_offset", "data")
+
+
+def demux_program_stream(chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """Ordered payloads of each complete program-stream file's wanted video track."""
+    return program_video(chunks, files).where(F.octet_length("data") > 0).select("file_name", "offset", "es_offset", "data")
 
 
 def demux_pva(chunks: DataFrame, files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwork.operators import demux
+from reelwork.operators import demux, elementary
 from reelwork.sources import read_table
 
 
@@ -42,3 +42,11 @@ def demux_program_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def demux_pva(spark: SparkSession, folder: str) -> DataFrame:
     return demux.demux_pva(*_inputs(spark, folder))
+
+
+def picture_time_index(spark: SparkSession, folder: str) -> DataFrame:
+    return elementary.picture_time_index(*_inputs(spark, folder))
+
+
+def media_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return elementary.media_inventory(*_inputs(spark, folder))

@@ -36,3 +36,7 @@ def raw_file_start_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     return raw_files.delivery_audit(read_table(spark, folder, "raw_files"), read_table(spark, folder, "media_chunks"))
+
+
+def decodable_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.decodable_chunks(read_table(spark, folder, "media_chunks"), read_table(spark, folder, "media_files"))
