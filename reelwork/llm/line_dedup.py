@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwork.llm.slots import maybe_wanted
 from reelwork.session import shared_dir
 
 #: In shorter lines one character can make another word, so they are only removed when they equal an earlier line.
@@ -26,7 +27,9 @@ MIN_CHARS = 20
 IN_WORD = r"[\p{L}\p{N}]"
 #: Parts of a line between the halves and the single characters.
 PARTS = 8
-LINES, KEPT = "_lines_of_text", "_lines_kept"
+LINES, KEPT, HASH = "_lines_of_text", "_lines_kept", "_text_hash"
+#: What tells a line from all others; rows that share a doc_id are told apart by their texts.
+AT = ["doc_id", "text_hash", "line_no"]
 
 
 def compared(line: Column) -> Column:
@@ -40,9 +43,9 @@ def may_repeat(line: Column) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line) of all lines that may repeat an earlier one, as they are compared."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    return lines.select("doc_id", "line_no", compared(F.col("raw")).alias("line")).where(may_repeat(F.col("line")))
+    """(doc_id, text_hash, line_no, line) of all lines that may repeat an earlier one, as they are compared."""
+    lines = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    return lines.select(*AT, compared(F.col("raw")).alias("line")).where(may_repeat(F.col("line")))
 
 
 def half_keys(line: Column) -> list[Column]:
@@ -81,11 +84,11 @@ def with_partner(rows: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(doc_id, line_no) of distinct lines that are one edit away from an earlier distinct line."""
-    halves = distinct.select("first.doc_id", "first.line_no", F.explode(F.array(*[f"half{k}" for k in range(4)])).alias("half")).where("half is not null")
-    likely = with_partner(halves, "half").select("doc_id", "line_no").distinct().checkpoint()
-    few = docs.select("doc_id", "text").join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = lines_of(few).join(likely, ["doc_id", "line_no"]).distinct().select(F.struct("doc_id", "line_no").alias("at"), "line").checkpoint()
+    """(doc_id, text_hash, line_no) of distinct lines that are one edit away from an earlier distinct line."""
+    halves = distinct.select("first.*", F.explode(F.array(*[f"half{k}" for k in range(4)])).alias("half")).where("half is not null")
+    likely = with_partner(halves, "half").select(*AT).distinct().checkpoint()
+    few = maybe_wanted(docs.select("doc_id", "text"), F.xxhash64("text"), likely, F.col("text_hash"))
+    texts = lines_of(few).join(likely, AT).distinct().select(F.struct(*AT).alias("at"), "line").checkpoint()
     parts = texts.select("at", F.expr(f"inline(concat({parts_of('line', 0)}, {parts_of('line', 1)}))"))
     keys = with_partner(parts, "around").select("at", F.expr(f"inline({VARIANTS})"))
     firsts = keys.groupBy("key").agg(F.min("at").alias("first"), F.min(F.when(F.col("kind") == "whole", F.col("at"))).alias("shorter"), F.max("at").alias("last")).where("first <> last")
@@ -93,27 +96,28 @@ def repeated_near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     other = F.when(F.col("kind") == "left out", F.col("shorter")).otherwise(F.col("first"))
     pairs = keys.join(firsts, "key").select("at", other.alias("other")).where("other < at").distinct()
     checked = pairs.join(texts, "at").join(texts.select(F.col("at").alias("other"), F.col("line").alias("other_line")), "other")
-    return checked.where(F.levenshtein("line", "other_line", 1) >= 0).select("at.doc_id", "at.line_no").distinct()
+    return checked.where(F.levenshtein("line", "other_line", 1) >= 0).select("at.*").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that equal a line before them, long lines also those with one edit.
 
-    Before means a smaller doc_id, then a smaller line number. Adds `n_lines` and
+    Before means a smaller doc_id, then a smaller line number; rows that share a doc_id come in the
+    order of a hash of their texts. Equal rows count as one document. Adds `n_lines` and
     `n_dropped`. All rows stay; a text that loses all its lines becomes empty. Null texts
-    and rows without doc_id stay as they are; rows with the same doc_id count as one document.
+    and rows without doc_id stay as they are.
     Letter case and blanks at the ends of a line do not count.
     """
     shared_dir(docs.sparkSession)  # sets the folder of checkpoints
     line = F.col("line")
-    hashed = lines_of(docs).select("doc_id", "line_no", F.xxhash64(line).alias("x"), F.xxhash64(F.lit(1), line).alias("y"), *[h.alias(f"half{k}") for k, h in enumerate(half_keys(line))])
-    distinct = hashed.groupBy("x", "y").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), *[F.first(f"half{k}").alias(f"half{k}") for k in range(4)]).drop("x", "y").checkpoint()
+    hashed = lines_of(docs).select(*AT, F.xxhash64(line).alias("x"), F.xxhash64(F.lit(1), line).alias("y"), *[h.alias(f"half{k}") for k, h in enumerate(half_keys(line))])
+    distinct = hashed.groupBy("x", "y").agg(F.min(F.struct(*AT)).alias("first"), *[F.first(f"half{k}").alias(f"half{k}") for k in range(4)]).drop("x", "y").checkpoint()
     near = repeated_near(docs, distinct)
-    kept = distinct.select("first.doc_id", "first.line_no").join(near, ["doc_id", "line_no"], "left_anti")
-    kept = kept.groupBy("doc_id").agg(F.collect_set("line_no").alias(KEPT))
+    kept = distinct.select("first.*").join(near, AT, "left_anti")
+    kept = kept.groupBy("doc_id", F.col("text_hash").alias(HASH)).agg(F.collect_set("line_no").alias(KEPT))
     rest = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     # the lines take the place of the text, so that they are split once
-    joined = docs.select(*rest).withColumn(LINES, F.split("text", "\n")).withColumn("text", F.lit("")).join(kept, "doc_id", "left")
+    joined = docs.select(*rest).withColumns({LINES: F.split("text", "\n"), HASH: F.xxhash64("text")}).withColumn("text", F.lit("")).join(kept, ["doc_id", HASH], "left")
     structure = F.filter(F.transform(LINES, lambda line, i: F.when(~may_repeat(compared(line)), i)), lambda i: i.isNotNull())
     order = F.array_sort(F.concat(structure, F.coalesce(KEPT, F.array().cast("array<int>"))))
     left = F.when(F.col("doc_id").isNull(), F.col(LINES)).otherwise(F.transform(order, lambda i: F.get(LINES, i)))

@@ -155,3 +155,12 @@ def test_labels_are_learnt_for_unseen_texts(spark):
     network = toxicity.train(labelled.where("doc_id < 360"))
     right = toxicity.rate(unseen, network).where("predicted = label").count()
     assert right >= 36
+
+
+def test_lines_of_rows_that_share_a_doc_id(spark):
+    """A line that occurs once stays, whatever another text of the same doc_id has in its place."""
+    common = "this line stands in several of the texts"
+    rows = [(1, common), (2, f"only here, in the first text of two\n{common}"), (2, f"{common}\nonly here, in the second text of two"), (3, common)]
+    docs = documents(spark, [(i, t, "en") for i, t in rows])
+    found = sorted((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect())
+    assert found == [(1, common), (2, "only here, in the first text of two"), (2, "only here, in the second text of two"), (3, "")]
