@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelwork.llm.components import components
+from reelwork.llm.slots import maybe_wanted
 from reelwork.llm.text_arrays import code_points, mix, slices, span_hashes, strings, word_spans
 from reelwork.session import shared_dir
 
@@ -43,7 +44,6 @@ PART_CHARS = 8_000_000
 #: Shingle frequencies are counted by hash in a table of 2**COUNTER_BITS counters, whatever the size of the corpus.
 COUNTER_BITS = 20
 COUNTERS_IN_ROW = 1024
-SLOTS = 1 << 18
 
 
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -198,24 +198,32 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def with_near_point(members: DataFrame, percent: int) -> DataFrame:
-    """(tree, set_no, chars) of the members (tree, set_no, chars, n_shingles, counts) for which their tree has another point within the bound."""
-    schema = members.select("tree", "set_no", "chars").schema
+def with_near_point(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The members (tree, asks, answers, set_no, label, ...) for which their tree has a point of another label within the bound.
+
+    `points` has (set_no, n_shingles, counts) of all sets. Members that ask meet those that answer.
+    """
+    schema = members.schema
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches):
             group, sizes = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy()
             counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+            asks, answers, label = (rows[c].to_numpy() for c in ("asks", "answers", "label"))
             near = np.zeros(len(group), bool)
             edges = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             for lo, hi in zip(edges, np.append(edges[1:], len(group))):
-                tree = CountTree(counts[lo:hi], sizes[lo:hi])
-                for k in range(lo, hi):
-                    near[k] = len(tree.search(counts[k], sizes[k], percent)) > 1
+                found = lo + np.flatnonzero(answers[lo:hi])
+                tree = CountTree(counts[found], sizes[found])
+                for k in lo + np.flatnonzero(asks[lo:hi]):
+                    others = found[tree.search(counts[k], sizes[k], percent)]
+                    others = others[label[others] != label[k]]
+                    near[others] = True
+                    near[k] |= len(others) > 0
             kept = rows.select(schema.names).filter(pa.array(near)).combine_chunks()
             yield from kept.to_batches()
 
-    return members.select("tree", "set_no", "chars", "n_shingles", "counts").repartition("tree").sortWithinPartitions("tree").mapInArrow(search, schema)
+    return members.join(points, "set_no").select(*schema.names, "n_shingles", "counts").repartition("tree").sortWithinPartitions("tree").mapInArrow(search, schema)
 
 
 def search_trees(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -254,29 +262,29 @@ def without_subsets(buckets: DataFrame) -> DataFrame:
     return buckets.join(inside.where("one = other and one <> key").select("key"), "key", "left_anti")
 
 
+def points_of(rows: DataFrame) -> DataFrame:
+    return rows.select("set_no", "n_shingles", "counts").dropDuplicates(["set_no"])
+
+
 def shared_buckets(rows: DataFrame, percent: int) -> DataFrame:
-    """(key, set_no, chars, n, parts): sets that have a rare shingle in common and a point of another one near them."""
+    """(key, set_no, chars, n, parts): sets that have a rare shingle in common, in small trees only those with a point of another one near them."""
     keyed = rows.select("set_no", "chars", F.explode("keys").alias("key")).repartition("key").groupBy("key", "set_no").agg(F.max("chars").alias("chars"))
     shared = without_repeats(keyed).checkpoint()
-    points = rows.select("set_no", "n_shingles", "counts").dropDuplicates(["set_no"])
-    near = with_near_point(shared.where("parts = 1").withColumnRenamed("key", "tree").join(points, "set_no"), percent).withColumnRenamed("tree", "key").checkpoint()
+    small = shared.where("parts = 1").select(F.col("key").alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"), "chars")
+    near = with_near_point(small, points_of(rows), percent).withColumnRenamed("tree", "key").checkpoint()
     return without_subsets(without_repeats(near).union(shared.where("parts > 1")).checkpoint()).checkpoint()
 
 
 def texts_of(docs: DataFrame, rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """(set_no, text) of the sets in buckets.
-
-    A table of at most SLOTS numbers, sent to all tasks, keeps most other texts from being moved.
-    """
+    """(set_no, text) of the sets in buckets."""
     one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("one")
     wanted = rows.join(buckets.select("set_no").distinct(), "set_no", "left_semi").groupBy("set_no").agg(one).select("set_no", F.col("one.doc_id").alias("of"), F.col("one.text_hash").alias("hash")).checkpoint()
     own = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    slots = wanted.select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct()
-    likely = own.withColumn("slot", F.pmod("text_hash", F.lit(SLOTS))).join(F.broadcast(slots), "slot", "left_semi")
+    likely = maybe_wanted(own, F.col("text_hash"), wanted, F.col("hash"))
     return likely.join(wanted, (likely["text_hash"] == wanted["hash"]) & likely["doc_id"].eqNullSafe(wanted["of"])).select("set_no", "text")
 
 
-def links_across_parts(buckets: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def links_across_parts(buckets: DataFrame, classes: DataFrame, points: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between the parts of large trees: sets outside a tree's largest class are looked up in every part."""
     large = buckets.where("parts > 1").join(classes.withColumnRenamed("id", "set_no"), "set_no", "left").withColumn("label", F.coalesce("class_id", "set_no"))
     sizes = large.groupBy("key", "label").agg(F.count("*").alias("n"))
@@ -287,7 +295,8 @@ def links_across_parts(buckets: DataFrame, classes: DataFrame, texts: DataFrame,
     answers = rows.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("rest_parts") - 1)).alias("rest"), F.lit(False).alias("asks"))
     asks = rows.where("label <> largest").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), rest.alias("rest"), F.lit(True).alias("asks"))
     both = answers.unionByName(asks)
-    return search_trees(both.select(F.xxhash64("key", "part", "rest").alias("tree"), "asks", (~F.col("asks")).alias("answers"), "set_no", "label"), texts, percent)
+    members = both.select(F.xxhash64("key", "part", "rest").alias("tree"), "asks", (~F.col("asks")).alias("answers"), "set_no", "label")
+    return search_trees(with_near_point(members, points, percent), texts, percent)
 
 
 def shingle_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -309,9 +318,11 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         texts = texts.checkpoint()  # they are sent twice
     part = F.pmod(F.xxhash64("set_no"), "parts")
     within = buckets.select(F.xxhash64("key", part).alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"))
+    if in_parts:
+        within = with_near_point(within, points_of(rows), percent)
     links = search_trees(within, texts, percent).distinct().checkpoint()
     if in_parts:
-        links = links.union(links_across_parts(buckets, components(links), texts, percent)).distinct().checkpoint()
+        links = links.union(links_across_parts(buckets, components(links), points_of(rows), texts, percent)).distinct().checkpoint()
     found = rows.select("doc_id", "n_shingles", "set_no").join(components(links).withColumnRenamed("id", "set_no"), "set_no", "left")
     found = found.withColumn("class_id", F.when(F.col("n_shingles") > 0, F.coalesce("class_id", "set_no")))
     least = found.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("component_id"))
