@@ -51,9 +51,9 @@ FIELDS = [
     T.StructField("n_dup_lines", T.LongType()),
     T.StructField("n_repeat_words", T.LongType()),
     T.StructField("base_failed", T.BooleanType()),
+    T.StructField("kept", T.BooleanType()),
     T.StructField("ratio", T.DoubleType()),
     T.StructField("bad_chunks", T.DoubleType()),
-    T.StructField("kept", T.BooleanType()),
 ]
 
 
@@ -100,9 +100,9 @@ def judge(text: str, packer: zstandard.ZstdCompressor) -> tuple:
         duplicate_lines(data),
         repeated,
         failed,
+        not failed and in_band(len(data), packed) and bad <= MOST_BAD_CHUNKS,
         len(data) / packed,
         bad,
-        not failed and in_band(len(data), packed) and bad <= MOST_BAD_CHUNKS,
     )
 
 
@@ -113,7 +113,7 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     """
     kept = docs.drop(*[f.name for f in FIELDS])
     at = [c.lower() for c in kept.columns].index("text")
-    types = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.float64(), pa.bool_()]
+    types = [pa.int64()] * 5 + [pa.bool_(), pa.bool_(), pa.float64(), pa.float64()]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelwork.llm.labelled import bounded_sample, held_out
-from reelwork.llm.text_arrays import code_points, letter_table, mix, slices, strings
+from reelwork.llm.text_arrays import code_points, mix, slices, strings
 
 BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
@@ -36,13 +37,19 @@ class LanguageModel:
     weights: np.ndarray  # log-probability by n-gram bucket and language
 
 
+@cache
+def alphabetic() -> np.ndarray:
+    """True for all code points that are letters; digits and fractions of any script are none."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
 def ngram_buckets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order: the buckets of all n-grams, text after text, and how many each text has.
 
     Everything that is not a letter counts as one blank; n-grams of blanks alone are left out.
     """
     points, offsets = code_points([f" {t.lower()} " for t in texts])
-    letters = letter_table()[points] & ~((points >= 48) & (points < 58))
+    letters = alphabetic()[points]
     points = np.where(letters, points, 32).astype(np.uint64)
     grams = np.zeros(len(points), np.uint64)
     some = np.zeros(len(points), bool)

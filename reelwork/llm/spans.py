@@ -22,14 +22,14 @@ def span_text(spans: list[Span], kinds: tuple[str, ...]) -> str:
 def with_spans(docs: DataFrame, kinds: tuple[str, ...], counted: tuple[str, ...], finder: Callable[[], Callable[[str], tuple[list[Span], list[Span]]]]) -> DataFrame:
     """Add the spans that `finder()` returns for every text as (plain, further) lists.
 
-    Adds `n_<kind>` for every counted kind (plain spans), `n_added` (further spans),
-    `base_sha256` (digest of the plain spans) and `spans` (all spans). Input columns
+    Adds `n_<kind>` for every counted kind (plain spans), `base_sha256` (digest of the
+    plain spans), `spans` (all spans) and `n_added` (number of further spans). Input columns
     of these names are replaced; all rows stay; a null text counts as empty.
     """
-    fields = [*(T.StructField(f"n_{k}", T.LongType()) for k in counted), T.StructField("n_added", T.LongType()), T.StructField("base_sha256", T.StringType()), T.StructField("spans", T.StringType())]
+    fields = [*(T.StructField(f"n_{k}", T.LongType()) for k in counted), T.StructField("base_sha256", T.StringType()), T.StructField("spans", T.StringType()), T.StructField("n_added", T.LongType())]
     kept = docs.drop(*[f.name for f in fields])
     at = [c.lower() for c in kept.columns].index("text")
-    types = [pa.int64()] * (len(counted) + 1) + [pa.string(), pa.string()]
+    types = [pa.int64()] * len(counted) + [pa.string(), pa.string(), pa.int64()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find_in = finder()
@@ -39,7 +39,7 @@ def with_spans(docs: DataFrame, kinds: tuple[str, ...], counted: tuple[str, ...]
                 plain, further = find_in(text)
                 found = [k for k, _, _ in plain]
                 digest = hashlib.sha256(span_text(plain, kinds).encode()).hexdigest()
-                rows.append((*map(found.count, counted), len(further), digest, span_text(plain + further, kinds)))
+                rows.append((*map(found.count, counted), digest, span_text(plain + further, kinds), len(further)))
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *[f.name for f in fields]])
 

@@ -164,3 +164,15 @@ def test_lines_of_rows_that_share_a_doc_id(spark):
     docs = documents(spark, [(i, t, "en") for i, t in rows])
     found = sorted((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(docs).collect())
     assert found == [(1, common), (2, "only here, in the first text of two"), (2, "only here, in the second text of two"), (3, "")]
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    docs = documents(spark, [(k, prose(k, 30), "en") for k in range(9)] + [(9, "٣٤٥ 12", "en"), (10, "½ ²", "en"), (11, "é", "en")])
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(docs, language_id.trained_on(docs)).collect()}
+    assert found[9] == found[10] == "und" and found[0] == found[11] == "en"
+
+
+def test_copies_and_repeated_rows_stay_once(spark):
+    rows = [(1, prose(1, 40), "en"), (1, prose(1, 40), "en"), (2, prose(1, 40), "en"), (3, prose(3, 40), "en"), (None, prose(4, 40), "en"), (None, prose(4, 40), "en")]
+    kept = corpus_pipeline.one_of_each_class(spark, documents(spark, rows), "").collect()
+    assert sorted(map(str, (r.doc_id for r in kept))) == ["1", "3", "None"]
