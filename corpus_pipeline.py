@@ -54,8 +54,15 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return unpacked(found.where((F.col("n_dropped") == 0) | (left >= MIN_CHARS) | (left > 0) & few_dropped), docs)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """The documents, with one row for each doc_id and text. Texts are only moved if any row is repeated."""
+    repeated = docs.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1")
+    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id", "text"])
+
+
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies, and one of repeated rows."""
+    docs = without_repeated_rows(docs)
     copies = duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
