@@ -50,15 +50,20 @@ def unpack_frame_messages(messages: DataFrame) -> DataFrame:
     return good.select("seq_file", "rec_no", "key", be8_to_long("value").alias("label"), unpack_image("value").alias("image"))
 
 
-def regroup_messages(messages: DataFrame, reducers: int = REDUCERS) -> DataFrame:
-    """Give every message a part 0..reducers-1 by hash of key, ordered by key, label, image.
+def in_parts(rows: DataFrame, order: list[str], reducers: int = REDUCERS) -> DataFrame:
+    """Give every row a part 0..reducers-1 by hash of key, and its position `pos` there, by key and then `order`.
 
-    pos is the position inside the part, computed with a distributed range sort,
-    so one part never has to be numbered by a single task.
+    Positions come from a distributed range sort, so one part never has to be
+    numbered by a single task.
     """
-    rows = unpack_frame_messages(messages).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(reducers)).cast("int"))
-    ranked = positions(rows.select("part", "key", "label", "image"), ["part"], ["key", "label", "image"])
-    return ranked.select("part", "pos", "key", "label", "image")
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(reducers)).cast("int"))
+    return positions(dealt, ["part"], ["key", *order])
+
+
+def regroup_messages(messages: DataFrame, reducers: int = REDUCERS) -> DataFrame:
+    """Messages in parts by key, each part ordered by key, label, image."""
+    rows = unpack_frame_messages(messages).select("key", "label", "image")
+    return in_parts(rows, ["label", "image"], reducers).select("part", "pos", "key", "label", "image")
 
 
 def messages_per_key(messages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from reelwork.operators.chunks import latest_chunks
 from reelwork.operators.codes import start_code_index
 from reelwork.operators.scan import materialize
-from reelwork.sinks.files import write_files
+from reelwork.sinks.row_files import write_files
 from reelwork.sources.byte_ranges import read_byte_ranges
 
 RANGE_BYTES = 65_536
@@ -26,8 +26,8 @@ def raw_file_start_codes(raw_files: DataFrame, chunks: DataFrame, folder: str, r
 
     The files are laid out in `folder`, each named by its raw_id, and read from there as byte ranges.
     """
-    write_files(raw_files.select(F.col("raw_id").cast("string").alias("name"), F.col("content").alias("bytes")), folder).count()
-    codes = start_code_index(read_byte_ranges(raw_files.sparkSession, folder, range_bytes))
+    run = write_files(raw_files.select(F.col("raw_id").cast("string").alias("name"), F.col("content").alias("bytes")), folder)
+    codes = start_code_index(read_byte_ranges(raw_files.sparkSession, run, range_bytes))
     named = raw_files.select("raw_id", "file_name", "start")
     found = codes.select(F.col("file_name").cast("long").alias("raw_id"), F.col("offset").alias("at"), "code").join(named, "raw_id")
     delivered = start_code_index(chunks).distinct().withColumn("in_chunks", F.lit(True))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwork.operators import coverage, raw_files
 from reelwork.session import new_work_dir
+from reelwork.sinks.row_files import write_files
+from reelwork.sinks.runs import write_table
 from reelwork.sources import read_table
 
 
@@ -21,8 +23,13 @@ def rechunk_files(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.rechunk_files(read_table(spark, folder, "media_chunks"))
 
 
-def split_files(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.split_files(read_table(spark, folder, "media_chunks"))
+def split_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Fixed-size pieces of all whole files, written as one file each below `target` or a new shared folder."""
+    target = target or new_work_dir(spark, "split-files")
+    pieces, with_gaps = coverage.split_files_with_quarantine(read_table(spark, folder, "media_chunks"))
+    write_files(pieces, f"{target}/pieces", content="content")
+    write_table(with_gaps, f"{target}/quarantine")
+    return pieces
 
 
 def ingest_chunks_upsert(spark: SparkSession, folder: str) -> DataFrame:

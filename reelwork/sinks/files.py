@@ -1,48 +1,15 @@
-"""Sinks: one file per row, tab-separated text, key/value sequence files.
-
-Files are written by the executors through pyarrow's filesystem layer, so the
-same code writes to a local folder, HDFS or an object store. Writing a file
-again under the same name replaces it, which makes a rerun after a failure
-leave the same output.
-"""
+"""Sinks: tab-separated text and key/value sequence files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WRITTEN_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("bytes", T.LongType())])
-
-
-def _writer(folder: str, name_col: str, bytes_col: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
+from reelwork.sinks.runs import new_run
 
-        filesystem, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
-        filesystem.create_dir(root, recursive=True)
-        for pdf in batches:
-            sizes = []
-            for name, body in zip(pdf[name_col], pdf[bytes_col]):
-                data = bytes(body) if body is not None else b""
-                with filesystem.open_output_stream(f"{root.rstrip('/')}/{name}") as out:
-                    out.write(data)
-                sizes.append(len(data))
-            yield pd.DataFrame({"name": pdf[name_col].astype(str), "bytes": sizes})
-
-    return run
-
-
-def write_files(df: DataFrame, folder: str, name_col: str = "name", bytes_col: str = "bytes") -> DataFrame:
-    """Write each row's bytes as its own file `folder/<name>`; returns (name, bytes) per file written.
-
-    The result is lazy; an action (count, write) runs the writes in parallel.
-    """
-    rows = df.select(F.col(name_col).alias("name"), F.col(bytes_col).alias("bytes"))
-    return rows.mapInPandas(_writer(folder, "name", "bytes"), WRITTEN_SCHEMA)
+#: Parts of more value bytes than this are cut into several files.
+FILE_BYTES = 1 << 30
 
 
 def write_tab_text(df: DataFrame, key: str, value: str, folder: str) -> None:
@@ -70,6 +37,22 @@ def write_sequence_files(df: DataFrame, folder: str, file_col: str, order_col: s
     return names
 
 
+def write_keyed_parts(rows: DataFrame, folder: str, parts: int, file_bytes: int = FILE_BYTES) -> str:
+    """Write (part, pos, key, value) as sequence files in a new run of the folder, sorted by pos within each part.
+
+    Every part gets the same number of files, one unless the largest part has more than `file_bytes`
+    bytes; file numbers go up with part and pos. So a key that holds most of the rows is
+    written by several tasks. Returns the run's folder.
+    """
+    sizes = rows.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.octet_length("value")).alias("size")).collect()  # a row for each part
+    files = max([1, *(-(-r["size"] // file_bytes) for r in sizes)])
+    counts = {r["part"]: r["n"] for r in sizes}
+    run = new_run(folder)
+    pairs = rows.select("part", "pos", "key", "value").rdd.map(lambda r: ((r[0] * files + r[1] * files // counts[r[0]], r[1]), (r[2], bytearray(r[3]))))
+    pairs.repartitionAndSortWithinPartitions(parts * files, lambda k: k[0]).values().saveAsSequenceFile(run)
+    return run
+
+
 def read_sequence_files(spark, folder: str, names: list[str]) -> DataFrame:
     """Read back the parts written by `write_sequence_files`, with each record's position in its file."""
     sc = spark.sparkContext
