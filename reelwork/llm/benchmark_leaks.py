@@ -38,6 +38,8 @@ STEP = 25
 #: Items are searched in blocks of about so many characters; one block at a time is sent to the tasks.
 BLOCK_CHARS = 2_000_000
 SLICE = 1_000_000
+#: Equal q-grams of texts and items that are counted at once. Text that repeats itself has very many.
+PAIRS = 2_000_000
 
 FIELDS = [T.StructField("leaked_items", T.ArrayType(T.LongType())), T.StructField("leaked_spans", T.ArrayType(T.StringType()))]
 
@@ -110,22 +112,26 @@ def candidates(items: Items, points: np.ndarray, offsets: np.ndarray) -> Iterato
     found = grams(points)
     at = np.flatnonzero(items.seen[found >> np.uint64(44)])
     lo, hi = np.searchsorted(items.keys, found[at], "left"), np.searchsorted(items.keys, found[at], "right")
-    hits = gather_index(lo, hi - lo)
-    at = np.repeat(at, hi - lo)
-    item = items.owners[hits]
-    text = np.searchsorted(offsets, at, "right") - 1
-    diagonal = at - offsets[text] - items.places[hits] + int(np.diff(items.offsets).max(initial=0))
-    half = 2 * items.edits[item] + 1
-    band = diagonal // half
-    n = int(band.max(initial=0)) + 2
-    # a q-gram of the text counts for the band that begins at its half and for the one before
-    key = (text * len(items.ids) + item) * n + band + 1
-    key, counts = np.unique(key, return_counts=True)
+    longest = int(np.diff(items.offsets).max(initial=0))
+    n = int(np.diff(offsets).max(initial=0)) + longest + 2
+    keys, sums = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    edges = np.flatnonzero(np.diff(np.cumsum(hi - lo) // PAIRS, prepend=-1))
+    for first, last in zip(edges, np.append(edges[1:], len(at))):
+        begin, size = lo[first:last], (hi - lo)[first:last]
+        hits, place = gather_index(begin, size), np.repeat(at[first:last], size)
+        item = items.owners[hits]
+        text = np.searchsorted(offsets, place, "right") - 1
+        band = (place - offsets[text] - items.places[hits] + longest) // (2 * items.edits[item] + 1)
+        # a q-gram of the text counts for the band that begins at its half and for the one before
+        key, counts = np.unique((text * len(items.ids) + item) * n + band + 1, return_counts=True)
+        keys.append(key)
+        sums.append(counts)
+    key, code = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(code, np.concatenate(sums), len(key)).astype(np.int64)
     both = counts.copy()
     follows = np.flatnonzero(key[1:] == key[:-1] + 1)
     both[follows] += counts[follows + 1]
     single = np.flatnonzero(both >= items.needed[key // n % len(items.ids)])
-    longest = int(np.diff(items.offsets).max(initial=0))
     for k in single:
         pair, start = divmod(int(key[k]), n)
         width = int(2 * items.edits[pair % len(items.ids)] + 1)

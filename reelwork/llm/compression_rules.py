@@ -30,14 +30,19 @@ class Band:
     highest: float
 
 
-#: Prose in any language stays well inside; text from a random source and text that repeats itself do not.
+#: Prose of separate words packs to a ratio near 1.6 at 256 bytes, 2 at 1 KB, 2.2 at 4 KB and 2.4 at 16 KB.
+#: The limits lie a tenth or so below, where random letters and digits are, and a third above, which
+#: legal texts stay below and a text reaches when about a quarter of it repeats.
 BANDS = (
-    Band(0, 0.0, 4.0),
-    Band(256, 1.15, 3.5),
-    Band(1024, 1.35, 4.0),
-    Band(4096, 1.45, 4.5),
-    Band(16384, 1.5, 5.5),
-    Band(65536, 1.5, 7.0),
+    Band(0, 0.0, 2.1),
+    Band(256, 1.35, 2.15),
+    Band(512, 1.45, 2.35),
+    Band(1024, 1.7, 2.6),
+    Band(2048, 1.88, 2.8),
+    Band(4096, 1.98, 2.95),
+    Band(8192, 2.05, 3.05),
+    Band(16384, 2.15, 3.2),
+    Band(65536, 2.15, 3.7),
 )
 CHUNK_BYTES = 4096
 MOST_BAD_CHUNKS = 0.5

@@ -5,8 +5,8 @@ First each text is compared with the first one of each of its buckets, which lin
 copies. Then all texts of a bucket that are not yet in one class are compared with each
 other: in small buckets pair by pair, where candidates whose samples disagree too much are
 dropped and the others are verified on the whole texts. Texts of large buckets are dealt
-into blocks, and two blocks are compared at once by counting common shingles with
-a matrix product. No pair of a bucket is left out.
+into blocks, and two blocks are compared at once by adding up the weights of common
+shingles with a matrix product. Either way the weighted Jaccard similarity decides.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from reelwork.llm.components import components
 from reelwork.llm.text_arrays import gather_index, mix, slices, strings
-from reelwork.llm.weighted_sampling import BANDS, COUNTER_BITS, IDF, ROWS, TF, Sampler, shingles, similarities, weights
+from reelwork.llm.weighted_sampling import BANDS, COUNTER_BITS, ROWS, Sampler, layers, shingles, weights
+from reelwork.llm.weighted_sampling import similarity as weighted_similarity
 from reelwork.session import shared_dir
 
 SIMILARITY = 0.8
@@ -34,16 +35,12 @@ BLOCK_CHARS = 2_000_000
 TEXT_CHARS = 1000
 #: Shingles in more than this share of the texts are counted by matrix product, the others one by one.
 FREQUENT = 1 / 32
-#: Share of equal samples below which a pair is dropped: four standard deviations under the least weighted similarity.
+#: Share of equal samples below which a pair is dropped. Samples agree as often as texts are alike, so a
+#: pair at the limit of 0.8 falls below it about once in ten million times.
 LEAST_AGREEMENT = 0.5
 COUNTERS_IN_ROW = 256
 
 
-def least_weighted(similarity: float) -> float:
-    """The weighted similarity that every pair with this plain similarity reaches, whatever its weights."""
-    return similarity / (1 + TF) / (similarity + (1 - similarity) * (1 + IDF))
-
-
 def document_frequencies(docs: DataFrame) -> np.ndarray:
     """How many documents hold a shingle, in a table of fixed size by hash. Tasks count; rows of counters are summed by Spark."""
     schema = T.StructType([T.StructField("at", T.IntegerType()), T.StructField("counts", T.BinaryType())])
@@ -132,14 +129,16 @@ def head_pairs(members: DataFrame) -> DataFrame:
     return found.where("b is not null").select("a", "b").union(edges.join(heads, "key").where("a <> b").select("a", "b")).distinct()
 
 
-def common_shingles(found: np.ndarray, owner: np.ndarray, texts: int, rows: int, begin: int) -> Iterator[tuple[int, np.ndarray]]:
-    """How many shingles the first `rows` texts share with those from `begin` on: (number of the first row, rows of counts).
+def common_weights(found: np.ndarray, weight: np.ndarray, owner: np.ndarray, texts: int, rows: int, begin: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The weight that the first `rows` texts share with those from `begin` on: (number of the first row, rows of sums).
 
-    `found` has the distinct shingles of each text in a row, `owner` the number of the text.
+    `found` has the distinct keys of each text in a row, `weight` their weights, the same for equal keys, and `owner` the number of the text.
     """
-    _, code, counts = np.unique(found, return_inverse=True, return_counts=True)
+    _, first, code, counts = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
+    of_key = weight[first]
     frequent = counts > max(texts * FREQUENT, 1)
     column = np.cumsum(frequent) - 1
+    of_column = of_key[frequent].astype(np.float32)
     dense = np.zeros((texts, int(frequent.sum())), np.float32)
     often = frequent[code]
     dense[owner[often], column[code[often]]] = 1
@@ -151,19 +150,21 @@ def common_shingles(found: np.ndarray, owner: np.ndarray, texts: int, rows: int,
     step = 256
     for lo in range(0, rows, step):
         hi = min(lo + step, rows)
-        common = dense[lo:hi] @ dense[begin:].T
+        common = (dense[lo:hi] * of_column) @ dense[begin:].T
         a, b = np.searchsorted(owner, [lo, hi])
         first, last = np.searchsorted(held, code[a:b], "left"), np.searchsorted(held, code[a:b], "right")
         at = np.repeat(owner[a:b] - lo, last - first) * (texts - begin) + holders[gather_index(first, last - first)]
-        yield lo, common + np.bincount(at, minlength=common.size).reshape(common.shape)
+        yield lo, common + np.bincount(at, np.repeat(of_key[code[a:b]], last - first), common.size).reshape(common.shape)
 
 
-def spanning_links(found: np.ndarray, sizes: np.ndarray, label: np.ndarray, rows: int, similarity: float) -> list[tuple[int, int]]:
+def spanning_links(found: np.ndarray, weight: np.ndarray, sizes: np.ndarray, label: np.ndarray, rows: int, similarity: float) -> list[tuple[int, int]]:
     """Links between the first `rows` texts and the others, or among all if there are no others, as many as it takes to join the classes of similar texts."""
     begin = rows if rows < len(sizes) else 0
     links, label = [], label.copy()
-    for lo, common in common_shingles(found, np.repeat(np.arange(len(sizes)), sizes), len(sizes), rows, begin):
-        alike = common / (sizes[lo : lo + len(common), None] + sizes[begin:] - common) >= similarity
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    total = np.bincount(owner, weight, len(sizes))
+    for lo, common in common_weights(found, weight, owner, len(sizes), rows, begin):
+        alike = common / (total[lo : lo + len(common), None] + total[begin:] - common) >= similarity
         for row in np.flatnonzero((alike & (label[lo : lo + len(common), None] != label[begin:])).any(1)):
             others = begin + np.flatnonzero(alike[row] & (label[begin:] != label[lo + row]))
             classes, first = np.unique(label[others], return_index=True)
@@ -172,7 +173,7 @@ def spanning_links(found: np.ndarray, sizes: np.ndarray, label: np.ndarray, rows
     return links
 
 
-def block_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def block_links(members: DataFrame, texts: DataFrame, frequency: Broadcast, similarity: float) -> DataFrame:
     """Links (a, b) that join the classes of all similar texts that share a bucket, from rows (key, id, class_id, n) of buckets of n texts.
 
     A text's block belongs to its largest bucket, so that texts which share many buckets
@@ -191,20 +192,19 @@ def block_links(members: DataFrame, texts: DataFrame, similarity: float) -> Data
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("other", "ascending")]).combine_chunks()
         own = strings(rows["text"])
-        parts = [shingles(own[lo:hi]) for lo, hi in slices(own)]
-        sizes = np.concatenate([np.diff(offsets) for _, _, offsets in parts])
+        parts = [layers(*shingles(own[lo:hi]), frequency.value) for lo, hi in slices(own)]
+        found, weight, sizes = (np.concatenate([part[k] for part in parts]) for k in range(3))
         label = np.unique(rows["class_id"].to_numpy(), return_inverse=True)[1]
-        links = np.array(spanning_links(np.concatenate([found for found, _, _ in parts]), sizes, label, rows.num_rows - sum(rows["other"].to_pylist()), similarity), np.int64).reshape(-1, 2)
+        links = np.array(spanning_links(found, weight, sizes, label, rows.num_rows - sum(rows["other"].to_pylist()), similarity), np.int64).reshape(-1, 2)
         return pa.table({side: rows["id"].take(pa.array(links[:, k])) for k, side in enumerate("ab")})
 
     return sent.select("one", "two", "id", "class_id", "text", (F.col("block") != F.col("one")).alias("other")).groupBy("one", "two").applyInArrow(compare, schema)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, frequency: Broadcast, similarity: float) -> DataFrame:
-    """The pairs whose whole texts, given as (doc_id, text), are similar enough, by weighted and then by plain Jaccard similarity."""
+    """The pairs whose whole texts, given as (doc_id, text), are similar enough, by weighted Jaccard similarity."""
     kind = pairs.schema["a"].dataType
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
-    least = least_weighted(similarity)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,8 +215,7 @@ def verified(pairs: DataFrame, texts: DataFrame, frequency: Broadcast, similarit
                 weight = weights(found, repeats, frequency.value)
                 sides = [(found[a:b], weight[a:b]) for a, b in zip(offsets, offsets[1:])]
                 for k in range(0, len(sides), 2):
-                    weighted, plain = similarities(sides[k], sides[k + 1])
-                    good[row + k // 2] = weighted >= least and plain >= similarity
+                    good[row + k // 2] = weighted_similarity(sides[k], sides[k + 1]) >= similarity
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(good)) for k in (0, 1)], schema.names)
 
     sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -226,7 +225,7 @@ def verified(pairs: DataFrame, texts: DataFrame, frequency: Broadcast, similarit
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of all documents: class_id is the least doc_id among linked near copies.
 
-    Texts are linked when they share `similarity` of their distinct five-word shingles.
+    Texts are linked when the weighted Jaccard similarity of their five-word shingles is at least `similarity`.
     A document without a word, without text or without near copies is a class of its own. Rows
     without doc_id have no class. Rows with the same doc_id count as one document.
     """
@@ -255,7 +254,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     small = mixed.where(F.col("n") <= SMALL_BUCKET)
     a, b = (small.select("key", F.col("id").alias(side), F.col("class_id").alias(f"class_{side}")) for side in "ab")
     others = a.join(b, (a["key"] == b["key"]) & (F.col("a") > F.col("b")) & (F.col("class_a") != F.col("class_b"))).select("a", "b").distinct()
-    further = verified(likely(others), compared, frequency, similarity).union(block_links(mixed.where(F.col("n") > SMALL_BUCKET), compared, similarity))
+    further = verified(likely(others), compared, frequency, similarity).union(block_links(mixed.where(F.col("n") > SMALL_BUCKET), compared, frequency, similarity))
     linked = components(links.union(further))
     of_text = texts.select("copy", "id").join(linked, "id", "left").select("copy", F.coalesce("class_id", "id").alias("class_id"))
     classes = signed.select("id", "copy").join(of_text, "copy").groupBy("id").agg(F.min("class_id").alias("class_id"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from reelwork.llm.text_arrays import code_points, letter_table, mix, span_hashes, word_spans
+from reelwork.llm.text_arrays import code_points, gather_index, letter_table, mix, span_hashes, word_spans
 
 SHINGLE = 5
 TF = 0.1
@@ -44,23 +44,37 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found[first], np.diff(np.append(first, len(found))), np.searchsorted(owner[first], np.arange(len(texts) + 1))
 
 
+def rarity(found: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """The part of a shingle's weight that comes from a table of document frequencies by hash."""
+    seen = frequency[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+    return 1 + IDF * (1 - np.log1p(seen) / np.log1p(max(int(frequency.max()), 1)))
+
+
 def weights(found: np.ndarray, repeats: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     """Weights from repeats in the text and from a table of document frequencies by hash."""
-    seen = frequency[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-    rare = 1 - np.log1p(seen) / np.log1p(max(int(frequency.max()), 1))
-    return (1 + TF * (1 - 1 / repeats)) * (1 + IDF * rare)
+    return (1 + TF * (1 - 1 / repeats)) * rarity(found, frequency)
+
+
+def layers(found: np.ndarray, repeats: np.ndarray, offsets: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles with one layer for each repeat: key and weight of every layer, and how many each text has.
+
+    A layer's weight is what that repeat adds to the shingle's weight. It is the same in all texts, so
+    the weights of common layers add up to the sum of the lesser weights of common shingles.
+    """
+    nth = gather_index(np.zeros(len(found), np.int64), repeats)
+    added = np.where(nth == 0, 1.0, TF * (1 / np.maximum(nth, 1) - 1 / (nth + 1)))
+    keys = np.repeat(found, repeats) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return keys, added * np.repeat(rarity(found, frequency), repeats), np.diff(np.append(0, np.cumsum(repeats))[offsets])
 
 
-def similarities(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[float, float]:
-    """Weighted and plain Jaccard similarity of two texts, each given by sorted shingles and weights."""
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two texts, each given by sorted shingles and weights."""
     if not len(a[0]) or not len(b[0]):
-        return 0.0, 0.0
+        return 0.0
     at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
     both = b[0][at] == a[0]
     common = float(np.minimum(a[1][both], b[1][at[both]]).sum())
-    highest = float(np.maximum(a[1][both], b[1][at[both]]).sum())
-    union = highest + float(a[1][~both].sum()) + float(b[1].sum() - b[1][at[both]].sum())
-    return common / union, int(both.sum()) / (len(a[0]) + len(b[0]) - int(both.sum()))
+    return common / (float(a[1].sum()) + float(b[1].sum()) - common)
 
 
 class Sampler:

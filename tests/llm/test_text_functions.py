@@ -3,9 +3,11 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
+import zstandard
 
 from reelwork.llm import benchmark_leaks, compression_rules, personal_data, secret_scan, weighted_sampling
 from reelwork.llm.gated_network import Network
@@ -134,7 +136,7 @@ def test_samples_agree_as_often_as_texts_are_similar():
     weight = weighted_sampling.weights(found, repeats, np.ones(1 << weighted_sampling.COUNTER_BITS, np.int64))
     a, b = ((found[lo:hi], weight[lo:hi]) for lo, hi in zip(offsets, offsets[1:]))
     drawn = weighted_sampling.Sampler().samples(found, weight, offsets)
-    assert abs((drawn[:, 0] == drawn[:, 1]).mean() - weighted_sampling.similarities(a, b)[0]) < 0.2
+    assert abs((drawn[:, 0] == drawn[:, 1]).mean() - weighted_sampling.similarity(a, b)) < 0.2
 
 
 def test_network_gradients():
@@ -168,3 +170,44 @@ def test_windows_cover_all_words():
     for a, b in zip(start, end):
         covered[a:b] = True
     assert covered.all()
+
+
+def test_repetitive_and_random_texts_fall_outside_the_bands():
+    choose, packer = random.Random(5), zstandard.ZstdCompressor(level=3)
+    kept = compression_rules.FIELDS.index(next(f for f in compression_rules.FIELDS if f.name == "kept"))
+
+    def letters(known: str, count: int) -> list[str]:
+        return ["".join(choose.choices(known, k=choose.randint(3, 9))) for _ in range(count)]
+
+    known = letters("etaoinshrdlu", 3000)
+    prose = choose.choices(known, [1 / (k + 8) for k in range(3000)], k=2000)
+    refrain = [w for k in range(0, 2000, 50) for w in [*prose[k : k + 50], *prose[:40]]]
+    assert compression_rules.judge(" ".join(prose), packer)[kept]
+    for words in (letters("0123456789abcdef", 2000), letters("".join(map(chr, range(33, 127))), 2000), refrain):
+        row = compression_rules.judge(" ".join(words), packer)
+        assert not row[5] and not row[kept]
+
+
+def test_leaks_in_a_long_text_of_one_letter_take_bounded_memory():
+    items = benchmark_leaks.Items.of([7], ["a" * 300])
+    tracemalloc.start()
+    found = benchmark_leaks.find_leaks(items, ["a" * 60_000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(found[0]) == [7] and peak < 600_000_000
+
+
+def test_layers_add_up_to_the_weighted_similarity():
+    texts = ["a b c d e f g a b c d e f g a b c d e x", "a b c d e f g a b c d e f y", "q"]
+    frequency = np.arange(1 << weighted_sampling.COUNTER_BITS) % 50
+    found, repeats, offsets = weighted_sampling.shingles(texts)
+    weight = weighted_sampling.weights(found, repeats, frequency)
+    keys, added, sizes = weighted_sampling.layers(found, repeats, offsets, frequency)
+    ends = np.append(0, np.cumsum(sizes))
+    held = [dict(zip(keys[a:b].tolist(), added[a:b])) for a, b in zip(ends, ends[1:])]
+    for k in range(3):
+        for m in range(3):
+            common = sum(held[k][x] for x in held[k].keys() & held[m].keys())
+            want = common / (sum(held[k].values()) + sum(held[m].values()) - common)
+            sides = [(found[offsets[x] : offsets[x + 1]], weight[offsets[x] : offsets[x + 1]]) for x in (k, m)]
+            assert abs(weighted_sampling.similarity(*sides) - want) < 1e-9

@@ -8,6 +8,7 @@ import corpus_pipeline
 from reelwork.llm import benchmark_leaks, compression_rules, language_id, line_dedup, near_duplicates, personal_data, quality_model, secret_scan, toxicity
 from reelwork.llm.components import components
 from reelwork.llm.labelled import labelled_sample
+from reelwork.llm.weighted_sampling import shingles, weights
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long, score string, spans string"
 
@@ -118,16 +119,24 @@ def test_near_copies_are_found_anywhere_in_a_large_group_of_similar_texts(spark)
     texts = [changed(base, 5) for _ in range(600)]
     for k in range(100):
         texts[599 - k] = changed(texts[k], 6)
-    held = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
-    want = list(range(len(texts)))
+    docs = documents(spark, [(k, " ".join(t), "en") for k, t in enumerate(texts)])
+    frequency, held = near_duplicates.document_frequencies(docs), []
+    for t in texts:
+        found, repeats, _ = shingles([" ".join(t)])
+        held.append(dict(zip(found.tolist(), weights(found, repeats, frequency).tolist())))
+    totals = [sum(x.values()) for x in held]
+    want, plainly_alike = list(range(len(texts))), 0
     for b in range(len(texts)):
         for a in range(b):
-            common = len(held[a] & held[b])
-            if want[a] != want[b] and common / (len(held[a]) + len(held[b]) - common) >= near_duplicates.SIMILARITY:
+            both = held[a].keys() & held[b].keys()
+            common = sum(min(held[a][x], held[b][x]) for x in both)
+            alike = common / (totals[a] + totals[b] - common) >= near_duplicates.SIMILARITY
+            plainly_alike += not alike and len(both) / (len(held[a]) + len(held[b]) - len(both)) >= near_duplicates.SIMILARITY
+            if want[a] != want[b] and alike:
                 low, high = sorted((want[a], want[b]))
                 want = [low if k == high else k for k in want]
-    assert 50 <= len(texts) - len(set(want)) < 300
-    found = near_duplicates.duplicate_classes(documents(spark, [(k, " ".join(t), "en") for k, t in enumerate(texts)]))
+    assert 50 <= len(texts) - len(set(want)) < 300 and plainly_alike
+    found = near_duplicates.duplicate_classes(docs)
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
 
 
