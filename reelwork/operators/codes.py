@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelwork.functions.slices import map_slices
 from reelwork.operators.chunks import code_positions, framed_chunks, with_code_context
 
 AFTER_BYTES = 8
@@ -71,7 +72,7 @@ def scan_codes(framed: DataFrame, passthrough: tuple[str, ...] = (), after_bytes
     """
     fields = list(CODE_FIELDS) + [framed.schema[c] for c in passthrough]
     needed = ["file_name", "start", "content", "ahead", *passthrough]
-    return framed.select(*needed).mapInPandas(_scan_batches(list(passthrough), after_bytes), T.StructType(fields))
+    return map_slices(framed.select(*needed), _scan_batches(list(passthrough), after_bytes), T.StructType(fields))
 
 
 def start_code_index(chunks: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelwork.functions.slices import map_slices
 from reelwork.operators.chunks import framed_chunks
 from reelwork.operators.coverage import last_segment
 from reelwork.operators.frames import join_bytes
@@ -375,17 +376,17 @@ def walk_container(framed: DataFrame, container: str) -> tuple[DataFrame, DataFr
     """
     extra = ("track",) if "track" in framed.columns else ()
     base = framed.where("file_complete").select("file_name", "start", "content", "ahead", "file_end", *extra)
-    transfers = base.mapInPandas(_transfer_batches(container), TRANSFER_SCHEMA)
+    transfers = map_slices(base, _transfer_batches(container), TRANSFER_SCHEMA)
     entries = transfers.groupBy("file_name").applyInPandas(_compose, ENTRY_SCHEMA)
     walk_in = base.join(entries, ["file_name", "start"])
-    packets = walk_in.mapInPandas(_walk_batches(container), PACKET_SCHEMA)
+    packets = map_slices(walk_in, _walk_batches(container), PACKET_SCHEMA)
     if container == "ts":
         return packets, packets.sparkSession.createDataFrame([], CARRY_SCHEMA)
     ranges = packets.where(F.col("data_lo").isNotNull()).select(
         "file_name", F.col("offset").alias("carry"), F.col("data_lo").alias("carry_lo"), F.col("data_hi").alias("carry_hi")
     )
     spans = entries.where(F.col("carry") >= 0).select("file_name", "start", "carry").join(ranges, ["file_name", "carry"])
-    carried = base.join(spans, ["file_name", "start"]).mapInPandas(_carried_pieces, CARRY_SCHEMA)
+    carried = map_slices(base.join(spans, ["file_name", "start"]), _carried_pieces, CARRY_SCHEMA)
     return packets, carried
 
 
