@@ -21,6 +21,9 @@ from reelwork.operators import demux, meter, words
 
 LATE_AFTER = "15 minutes"
 
+# Arrived files are taken together up to this size: a batch has costs of its own, which would grow with the number of files.
+BATCH_BYTES = 1 << 30
+
 
 def _status(spark: SparkSession, path: str):
     """What the file system that holds a path says of it, or None where nothing is there."""
@@ -29,10 +32,10 @@ def _status(spark: SparkSession, path: str):
     return fs.getFileStatus(at) if fs.exists(at) else None
 
 
-def _stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A Parquet table as a stream: a folder of files, or one file picked out of its folder."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     status = _status(spark, path)
     if status is not None and status.isFile():
         folder, name = os.path.split(path)
@@ -89,11 +92,15 @@ class ChunkTable:
         good.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
 
-    def read(self) -> DataFrame:
+    def read(self, names: DataFrame | None = None) -> DataFrame:
+        """The whole table, or the files whose `file_name` is in `names`; others are left out before deliveries are compared."""
         log = f"{self.root}/log"
         if _status(self.spark, log) is None:
             raise FileNotFoundError(f"no chunk table at {self.root}")
-        return ch.latest_chunks(self.spark.read.parquet(log)).select(*ch.CHUNK_KEY, "path", "length", "content", "received_at")
+        deliveries = self.spark.read.parquet(log)
+        if names is not None:
+            deliveries = deliveries.join(names, "file_name", "left_semi")
+        return ch.latest_chunks(deliveries).select(*ch.CHUNK_KEY, "path", "length", "content", "received_at")
 
 
 def ingest_chunks_stream(spark: SparkSession, chunks_path: str, work_dir: str) -> DataFrame:
@@ -152,8 +159,7 @@ def demux_transport_stream_stream(spark: SparkSession, chunks_path: str, files_p
     def process(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
         touched = batch.select("file_name").where(F.col("file_name").isNotNull()).distinct()
-        current = table.read().join(touched, "file_name", "left_semi")
-        rows = demux.demux_transport_stream(current, files)
+        rows = demux.demux_transport_stream(table.read(touched), files)
         rows.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
         touched.write.mode("overwrite").parquet(f"{touched_root}/batch={batch_id}")
 
