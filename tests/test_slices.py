@@ -29,3 +29,10 @@ def test_sections_and_codes_across_many_slices(spark):
     assert [tuple(r) for r in start_code_index(chunks).orderBy("offset").collect()] == [("a", 0, 0xB3), ("a", at, 0xB2), ("a", at + 104, 0xB3)]
     dump = user_data_dump(chunks).orderBy("line_no").collect()
     assert [(r.offset, r.line_no, r.n_bytes, r.text.count("41 ")) for r in dump] == [(at, k, 100, 16 if k < 6 else 4) for k in range(7)]
+
+
+def test_a_section_that_ends_where_its_chunk_ends(spark):
+    section = b"\x00\x00\x01\xb2" + b"A" * 20
+    rows = [("/a", "a", 0, 24, section, NOW), ("/a", "a", 24, 8, b"\x00\x00\x01\xb3BBBB", NOW), ("/b", "b", 0, 24, section, NOW)]
+    dump = user_data_dump(spark.createDataFrame(rows, SCHEMA).coalesce(1)).orderBy("file_name", "line_no").collect()
+    assert [(r.file_name, r.line_no, r.n_bytes, r.text.count("41 ")) for r in dump] == [("a", 0, 20, 16), ("a", 1, 20, 4), ("b", 0, 20, 16), ("b", 1, 20, 4)]
