@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from reelwork.functions.slices import SLICE_BYTES, slices
 from reelwork.operators.codes import start_code_index
+from reelwork.operators.frames import join_bytes
 from reelwork.operators.syntax import user_data_dump
 
 NOW = dt.datetime(2026, 3, 2)
@@ -36,3 +38,10 @@ def test_a_section_that_ends_where_its_chunk_ends(spark):
     rows = [("/a", "a", 0, 24, section, NOW), ("/a", "a", 24, 8, b"\x00\x00\x01\xb3BBBB", NOW), ("/b", "b", 0, 24, section, NOW)]
     dump = user_data_dump(spark.createDataFrame(rows, SCHEMA).coalesce(1)).orderBy("file_name", "line_no").collect()
     assert [(r.file_name, r.line_no, r.n_bytes, r.text.count("41 ")) for r in dump] == [("a", 0, 20, 16), ("a", 1, 20, 4), ("b", 0, 20, 16), ("b", 1, 20, 4)]
+
+
+def test_bytes_are_joined_unchanged_and_without_python(spark):
+    parts = [bytes(range(256)), b"", b"\xff\xc3\x00", b"\xa9"]
+    joined = spark.createDataFrame([(1, parts), (2, [])], "k int, p array<binary>").select("k", join_bytes(F.col("p")).alias("b"))
+    assert {r.k: bytes(r.b) for r in joined.collect()} == {1: b"".join(parts), 2: b""}
+    assert "Python" not in joined._jdf.queryExecution().executedPlan().toString()
