@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwork.operators import chunks as ch
-from reelwork.operators import demux, meter, words
+from reelwork.operators import containers, demux, meter, words
 
 LATE_AFTER = "15 minutes"
 
@@ -93,13 +93,16 @@ class ChunkTable:
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
 
     def read(self, names: DataFrame | None = None) -> DataFrame:
-        """The whole table, or the files whose `file_name` is in `names`; others are left out before deliveries are compared."""
+        """The whole table, or the files whose `file_name` is in `names`; others are left out before any of their bytes are moved.
+
+        The names are sent to all tasks: they come from one batch, whose size is bounded.
+        """
         log = f"{self.root}/log"
         if _status(self.spark, log) is None:
             raise FileNotFoundError(f"no chunk table at {self.root}")
         deliveries = self.spark.read.parquet(log)
         if names is not None:
-            deliveries = deliveries.join(names, "file_name", "left_semi")
+            deliveries = deliveries.join(F.broadcast(names), "file_name", "left_semi")
         return ch.latest_chunks(deliveries).select(*ch.CHUNK_KEY, "path", "length", "content", "received_at")
 
 
@@ -145,8 +148,9 @@ def throughput_meter_stream(spark: SparkSession, ticks_path: str, work_dir: str)
 def demux_transport_stream_stream(spark: SparkSession, chunks_path: str, files_path: str, work_dir: str) -> DataFrame:
     """Transport-stream demultiplexing over arriving chunks.
 
-    Chunks are merged into the keyed chunk table as they arrive. After each batch,
-    the files the batch touched are walked again from their chunk table. Each batch
+    Chunks are merged into the keyed chunk table as they arrive. After each batch, the
+    transport streams it touched are walked again from their chunk table; the bytes of
+    other files are left where they are. Each batch
     writes their names and their new output to folders of its own, and of every file the
     output of the last batch that touched it counts. So a redelivery replaces earlier
     output, also where none is left, and a replayed batch rewrites what it wrote. Files
@@ -155,11 +159,12 @@ def demux_transport_stream_stream(spark: SparkSession, chunks_path: str, files_p
     table = ChunkTable(spark, os.path.join(work_dir, "table"))
     out_root, touched_root = os.path.join(work_dir, "out"), os.path.join(work_dir, "touched")
     files = spark.read.parquet(files_path)
+    streams = containers.files_of(files, "ts").select("file_name")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
         touched = batch.select("file_name").where(F.col("file_name").isNotNull()).distinct()
-        rows = demux.demux_transport_stream(table.read(touched), files)
+        rows = demux.demux_transport_stream(table.read(touched.join(streams, "file_name", "left_semi")), files)
         rows.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
         touched.write.mode("overwrite").parquet(f"{touched_root}/batch={batch_id}")
 
