@@ -11,6 +11,9 @@ small ones first. Ordered from rare to frequent, two similar sets share one of t
 shingles (as many as may be missing in the other, and one), so a tree is made for each set of
 texts that have one of these in common. Nothing is lost thereby, whatever the frequencies are.
 
+A text is in several trees as a rule. It is first sent to its largest one only; similar texts are mostly in
+one class after that, and the other trees get texts that have a near point of another class there.
+
 Texts with equal sets count once. Large trees are dealt into parts: first each part is
 searched by itself, then texts outside the largest class meet the texts of all parts.
 """
@@ -202,6 +205,7 @@ def with_near_point(members: DataFrame, points: DataFrame, percent: int) -> Data
     """The members (tree, asks, answers, set_no, label, ...) for which their tree has a point of another label within the bound.
 
     `points` has (set_no, n_shingles, counts) of all sets. Members that ask meet those that answer.
+    With a column `home`, sets of the same home are taken as compared.
     """
     schema = members.schema
 
@@ -210,6 +214,7 @@ def with_near_point(members: DataFrame, points: DataFrame, percent: int) -> Data
             group, sizes = rows["tree"].to_numpy(), rows["n_shingles"].to_numpy()
             counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
             asks, answers, label = (rows[c].to_numpy() for c in ("asks", "answers", "label"))
+            home = rows["home"].to_numpy() if "home" in schema.names else np.arange(len(group))
             near = np.zeros(len(group), bool)
             edges = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             for lo, hi in zip(edges, np.append(edges[1:], len(group))):
@@ -217,7 +222,7 @@ def with_near_point(members: DataFrame, points: DataFrame, percent: int) -> Data
                 tree = CountTree(counts[found], sizes[found])
                 for k in lo + np.flatnonzero(asks[lo:hi]):
                     others = found[tree.search(counts[k], sizes[k], percent)]
-                    others = others[label[others] != label[k]]
+                    others = others[(label[others] != label[k]) & (home[others] != home[k])]
                     near[others] = True
                     near[k] |= len(others) > 0
             kept = rows.select(schema.names).filter(pa.array(near)).combine_chunks()
@@ -226,8 +231,8 @@ def with_near_point(members: DataFrame, points: DataFrame, percent: int) -> Data
     return members.join(points, "set_no").select(*schema.names, "n_shingles", "counts").repartition("tree").sortWithinPartitions("tree").mapInArrow(search, schema)
 
 
-def search_trees(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) from rows (tree, asks, answers, set_no, label), the sets' texts being given as (set_no, text)."""
+def search_trees(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from rows (tree, asks, answers, set_no, label, text)."""
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,8 +248,7 @@ def search_trees(members: DataFrame, texts: DataFrame, percent: int) -> DataFram
             ends = number[np.array(links, np.int64).reshape(-1, 2)]
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, k]) for k in (0, 1)], schema.names)
 
-    rows = members.join(texts, "set_no").select("tree", "asks", "answers", "set_no", "label", "text")
-    return rows.repartition("tree").sortWithinPartitions("tree").mapInArrow(search, schema)
+    return members.repartition("tree").sortWithinPartitions("tree").mapInArrow(search, schema)
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
@@ -266,26 +270,46 @@ def points_of(rows: DataFrame) -> DataFrame:
     return rows.select("set_no", "n_shingles", "counts").dropDuplicates(["set_no"])
 
 
+def keys_of_sets(rows: DataFrame) -> DataFrame:
+    """(key, set_no, chars): the rare shingles of every set."""
+    # a join on the key adds this filter to its own side, and the keys would be sent once with and once without it
+    keys = rows.select("set_no", "chars", F.explode("keys").alias("key")).where("key is not null")
+    return keys.repartition("key").groupBy("key", "set_no").agg(F.max("chars").alias("chars"))
+
+
 def shared_buckets(rows: DataFrame, percent: int) -> DataFrame:
     """(key, set_no, chars, n, parts): sets that have a rare shingle in common, in small trees only those with a point of another one near them."""
-    keyed = rows.select("set_no", "chars", F.explode("keys").alias("key")).repartition("key").groupBy("key", "set_no").agg(F.max("chars").alias("chars"))
-    shared = without_repeats(keyed).checkpoint()
+    shared = without_repeats(keys_of_sets(rows)).checkpoint()
     small = shared.where("parts = 1").select(F.col("key").alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"), "chars")
     near = with_near_point(small, points_of(rows), percent).withColumnRenamed("tree", "key").checkpoint()
     return without_subsets(without_repeats(near).union(shared.where("parts > 1")).checkpoint()).checkpoint()
 
 
-def texts_of(docs: DataFrame, rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """(set_no, text) of the sets in buckets."""
+def with_texts(members: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(tree, asks, answers, set_no, label, text): the members with the texts of their sets."""
     one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("one")
-    wanted = rows.join(buckets.select("set_no").distinct(), "set_no", "left_semi").groupBy("set_no").agg(one).select("set_no", F.col("one.doc_id").alias("of"), F.col("one.text_hash").alias("hash")).checkpoint()
+    named = rows.join(members.select("set_no").distinct(), "set_no", "left_semi").groupBy("set_no").agg(one)
+    wanted = members.join(named, "set_no").select("tree", "asks", "answers", "set_no", "label", F.col("one.doc_id").alias("of"), F.col("one.text_hash").alias("hash")).checkpoint()
     own = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     likely = maybe_wanted(own, F.col("text_hash"), wanted, F.col("hash"))
-    return likely.join(wanted, (likely["text_hash"] == wanted["hash"]) & likely["doc_id"].eqNullSafe(wanted["of"])).select("set_no", "text")
+    found = likely.join(wanted, (likely["text_hash"] == wanted["hash"]) & likely["doc_id"].eqNullSafe(wanted["of"]))
+    return found.select("tree", "asks", "answers", "set_no", "label", "text")
+
 
+def with_home(members: DataFrame) -> DataFrame:
+    """The members (tree, set_no, n, ...) with `home`, the largest tree of their set."""
+    return members.join(members.groupBy("set_no").agg(F.max(F.struct("n", "tree")).getField("tree").alias("home")), "set_no")
 
-def links_across_parts(buckets: DataFrame, classes: DataFrame, points: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between the parts of large trees: sets outside a tree's largest class are looked up in every part."""
+
+def left_to_compare(members: DataFrame, links: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The members whose tree has a near point of another class and another home, once the links within homes are known."""
+    classes = components(links).withColumnRenamed("id", "set_no")
+    labelled = members.drop("label").join(classes, "set_no", "left").withColumn("label", F.coalesce("class_id", "set_no")).drop("class_id")
+    return with_near_point(labelled, points, percent)
+
+
+def members_across_parts(buckets: DataFrame, classes: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Members of trees that link the parts of large trees: sets outside a tree's largest class are looked up in every part."""
     large = buckets.where("parts > 1").join(classes.withColumnRenamed("id", "set_no"), "set_no", "left").withColumn("label", F.coalesce("class_id", "set_no"))
     sizes = large.groupBy("key", "label").agg(F.count("*").alias("n"))
     most = sizes.groupBy("key").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"))
@@ -296,7 +320,7 @@ def links_across_parts(buckets: DataFrame, classes: DataFrame, points: DataFrame
     asks = rows.where("label <> largest").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), rest.alias("rest"), F.lit(True).alias("asks"))
     both = answers.unionByName(asks)
     members = both.select(F.xxhash64("key", "part", "rest").alias("tree"), "asks", (~F.col("asks")).alias("answers"), "set_no", "label")
-    return search_trees(with_near_point(members, points, percent), texts, percent)
+    return with_near_point(members, points, percent)
 
 
 def shingle_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -312,17 +336,18 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))  # of a fixed size
     rows = described(docs, frequency, percent).checkpoint()
     buckets = shared_buckets(rows, percent)
-    texts = texts_of(docs, rows, buckets)
     in_parts = not buckets.where("parts > 1").isEmpty()
-    if in_parts:
-        texts = texts.checkpoint()  # they are sent twice
     part = F.pmod(F.xxhash64("set_no"), "parts")
-    within = buckets.select(F.xxhash64("key", part).alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"))
+    within = buckets.select(F.xxhash64("key", part).alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"), "n")
     if in_parts:
-        within = with_near_point(within, points_of(rows), percent)
-    links = search_trees(within, texts, percent).distinct().checkpoint()
+        within = with_near_point(within, points_of(rows), percent).checkpoint()
+    within = with_home(within).checkpoint()
+    links = search_trees(with_texts(within.where("tree = home"), docs, rows), percent).distinct().checkpoint()
+    left = left_to_compare(within, links, points_of(rows), percent).checkpoint()
+    links = links.union(search_trees(with_texts(left, docs, rows), percent)).distinct().checkpoint()
     if in_parts:
-        links = links.union(links_across_parts(buckets, components(links), points_of(rows), texts, percent)).distinct().checkpoint()
+        across = members_across_parts(buckets, components(links), points_of(rows), percent).checkpoint()
+        links = links.union(search_trees(with_texts(across, docs, rows), percent)).distinct().checkpoint()
     found = rows.select("doc_id", "n_shingles", "set_no").join(components(links).withColumnRenamed("id", "set_no"), "set_no", "left")
     found = found.withColumn("class_id", F.when(F.col("n_shingles") > 0, F.coalesce("class_id", "set_no")))
     least = found.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("component_id"))

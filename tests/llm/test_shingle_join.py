@@ -59,3 +59,24 @@ def test_tree_finds_every_point_within_the_bound():
     for k in range(0, 700, 7):
         common = np.minimum(random_counts, random_counts[k]).sum(1)
         assert tree.search(random_counts[k], sizes[k], 85).tolist() == np.flatnonzero(185 * common >= 85 * (sizes[k] + sizes)).tolist()
+
+
+def test_texts_that_meet_in_many_trees_are_compared_once(spark):
+    """Similar sets with several rare shingles in common; one pair meets outside the homes of its sets only."""
+    counts, other = (np.eye(1, shingle_join.GROUPS, k, dtype=np.int32).tobytes() for k in (0, 1))
+    points = spark.createDataFrame([(1, 1, counts), (2, 1, counts), (3, 1, counts), (4, 1, counts), (5, 1, other)], "set_no long, n_shingles long, counts binary")
+    trees = {10: (3, [1, 2, 3]), 11: (2, [1, 2]), 12: (2, [3, 4]), 13: (2, [4, 5])}
+    rows = [(tree, True, True, k, k, n) for tree, (n, sets) in trees.items() for k in sets]
+    members = shingle_join.with_home(spark.createDataFrame(rows, "tree long, asks boolean, answers boolean, set_no long, label long, n long"))
+    assert {(r.set_no, r.home) for r in members.collect()} == {(1, 10), (2, 10), (3, 10), (4, 13), (5, 13)}
+    left = shingle_join.left_to_compare(members, spark.createDataFrame([(1, 2)], "a long, b long"), points, 85)
+    assert sorted((r.tree, r.set_no) for r in left.collect()) == [(12, 3), (12, 4)]
+
+
+def test_rare_shingles_are_sent_once(spark, tmp_path):
+    """The count of a shingle's sets and the join with it read the same exchange."""
+    path = str(tmp_path / "rows")
+    spark.createDataFrame([(k, 9, [k // 2, 100 + k]) for k in range(20)], "set_no long, chars long, keys array<long>").write.parquet(path)
+    shared = shingle_join.without_repeats(shingle_join.keys_of_sets(spark.read.parquet(path)))
+    assert sorted((r.key, r.set_no) for r in shared.collect()) == [(k // 2, k) for k in range(20)]
+    assert shared._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange") >= 1
