@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwork.llm.slots import maybe_wanted
-from reelwork.session import shared_dir
+from reelwork.session import checkpointed, shared_dir
 
 #: In shorter lines one character can make another word, so they are only removed when they equal an earlier line.
 MIN_CHARS = 20
@@ -86,9 +86,9 @@ def with_partner(rows: DataFrame, key: str) -> DataFrame:
 def repeated_near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(doc_id, text_hash, line_no) of distinct lines that are one edit away from an earlier distinct line."""
     halves = distinct.select("first.*", F.explode(F.array(*[f"half{k}" for k in range(4)])).alias("half")).where("half is not null")
-    likely = with_partner(halves, "half").select(*AT).distinct().checkpoint()
+    likely = with_partner(halves, "half").select(*AT).distinct().transform(checkpointed)
     few = maybe_wanted(docs.select("doc_id", "text"), F.xxhash64("text"), likely, F.col("text_hash"))
-    texts = lines_of(few).join(likely, AT).distinct().select(F.struct(*AT).alias("at"), "line").checkpoint()
+    texts = lines_of(few).join(likely, AT).distinct().select(F.struct(*AT).alias("at"), "line").transform(checkpointed)
     parts = texts.select("at", F.expr(f"inline(concat({parts_of('line', 0)}, {parts_of('line', 1)}))"))
     keys = with_partner(parts, "around").select("at", F.expr(f"inline({VARIANTS})"))
     firsts = keys.groupBy("key").agg(F.min("at").alias("first"), F.min(F.when(F.col("kind") == "whole", F.col("at"))).alias("shorter"), F.max("at").alias("last")).where("first <> last")
@@ -111,7 +111,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)  # sets the folder of checkpoints
     line = F.col("line")
     hashed = lines_of(docs).select(*AT, F.xxhash64(line).alias("x"), F.xxhash64(F.lit(1), line).alias("y"), *[h.alias(f"half{k}") for k, h in enumerate(half_keys(line))])
-    distinct = hashed.groupBy("x", "y").agg(F.min(F.struct(*AT)).alias("first"), *[F.first(f"half{k}").alias(f"half{k}") for k in range(4)]).drop("x", "y").checkpoint()
+    distinct = hashed.groupBy("x", "y").agg(F.min(F.struct(*AT)).alias("first"), *[F.first(f"half{k}").alias(f"half{k}") for k in range(4)]).drop("x", "y").transform(checkpointed)
     near = repeated_near(docs, distinct)
     kept = distinct.select("first.*").join(near, AT, "left_anti")
     kept = kept.groupBy("doc_id", F.col("text_hash").alias(HASH)).agg(F.collect_set("line_no").alias(KEPT))

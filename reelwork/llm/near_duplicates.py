@@ -25,7 +25,7 @@ from reelwork.llm.components import components
 from reelwork.llm.text_arrays import gather_index, mix, slices, strings
 from reelwork.llm.weighted_sampling import BANDS, COUNTER_BITS, ROWS, Sampler, layers, shingles, weights
 from reelwork.llm.weighted_sampling import similarity as weighted_similarity
-from reelwork.session import shared_dir
+from reelwork.session import checkpointed, shared_dir
 
 SIMILARITY = 0.8
 #: Buckets of more texts than this are compared block by block.
@@ -123,7 +123,7 @@ def head_pairs(members: DataFrame) -> DataFrame:
 
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = members.select("key", "id").repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id").mapInArrow(link, schema)
-    found = found.where("b is null or a <> b").distinct().checkpoint()
+    found = found.where("b is null or a <> b").distinct().transform(checkpointed)
     edges = found.where("b is null").select("key", "a")
     heads = edges.groupBy("key").agg(F.min("a").alias("b"))
     return found.where("b is not null").select("a", "b").union(edges.join(heads, "key").where("a <> b").select("a", "b")).distinct()
@@ -181,10 +181,10 @@ def block_links(members: DataFrame, texts: DataFrame, frequency: Broadcast, simi
     """
     kind = members.schema["id"].dataType
     home = members.groupBy("id").agg(F.max(F.struct("n", "key")).getField("key").alias("home"), F.first("class_id").alias("class_id"))
-    home = home.join(texts.groupBy(F.col("doc_id").alias("id")).agg(F.first("text").alias("text")), "id").checkpoint()
+    home = home.join(texts.groupBy(F.col("doc_id").alias("id")).agg(F.first("text").alias("text")), "id").transform(checkpointed)
     blocks = home.groupBy("home").agg(F.ceil(F.sum(F.length("text") + TEXT_CHARS) / BLOCK_CHARS).alias("blocks"))
     dealt = home.join(blocks, "home").withColumn("block", F.struct("home", F.pmod(F.xxhash64("id"), "blocks").alias("part")))
-    held = members.select("key", "id").join(dealt.select("id", "block"), "id").select("key", "block").distinct().checkpoint()
+    held = members.select("key", "id").join(dealt.select("id", "block"), "id").select("key", "block").distinct().transform(checkpointed)
     pairs = held.withColumnRenamed("block", "one").join(held.withColumnRenamed("block", "two"), "key").where("one <= two").select("one", "two").distinct()
     sent = pairs.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("block")).join(dealt.select("block", "id", "class_id", "text"), "block")
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
@@ -231,26 +231,26 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     """
     shared_dir(docs.sparkSession)  # sets the folder of checkpoints
     frequency = docs.sparkSession.sparkContext.broadcast(document_frequencies(docs))  # of a fixed size
-    signed = signatures(docs, frequency).checkpoint()
+    signed = signatures(docs, frequency).transform(checkpointed)
     texts = signed.groupBy("copy").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("samples").alias("samples"))
-    texts = texts.checkpoint()
+    texts = texts.transform(checkpointed)
     members = texts.select("id", F.explode("bands").alias("key"))
     samples = texts.groupBy("id").agg(F.first("samples").alias("samples"))
     agreement = F.expr("size(filter(zip_with(samples_a, samples_b, (x, y) -> x = y), same -> same))")
 
     def likely(pairs: DataFrame) -> DataFrame:
         a, b = (samples.select(F.col("id").alias(side), F.col("samples").alias(f"samples_{side}")) for side in "ab")
-        return pairs.join(a, "a").join(b, "b").where(agreement >= LEAST_AGREEMENT * BANDS * ROWS).select("a", "b").checkpoint()
+        return pairs.join(a, "a").join(b, "b").where(agreement >= LEAST_AGREEMENT * BANDS * ROWS).select("a", "b").transform(checkpointed)
 
-    pairs = head_pairs(members).checkpoint()
+    pairs = head_pairs(members).transform(checkpointed)
     in_buckets = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    compared = docs.select("doc_id", "text").join(in_buckets, "doc_id", "left_semi").checkpoint()
-    links = verified(likely(pairs), compared, frequency, similarity).checkpoint()
+    compared = docs.select("doc_id", "text").join(in_buckets, "doc_id", "left_semi").transform(checkpointed)
+    links = verified(likely(pairs), compared, frequency, similarity).transform(checkpointed)
     classes = components(links)
-    shared = members.join(in_buckets.withColumnRenamed("doc_id", "id"), "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).distinct().checkpoint()
+    shared = members.join(in_buckets.withColumnRenamed("doc_id", "id"), "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")).distinct().transform(checkpointed)
     # in buckets of two, both texts have been compared
     mixed = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("n > 2 and least <> most").select("key", "n")
-    mixed = shared.join(mixed, "key").checkpoint()
+    mixed = shared.join(mixed, "key").transform(checkpointed)
     small = mixed.where(F.col("n") <= SMALL_BUCKET)
     a, b = (small.select("key", F.col("id").alias(side), F.col("class_id").alias(f"class_{side}")) for side in "ab")
     others = a.join(b, (a["key"] == b["key"]) & (F.col("a") > F.col("b")) & (F.col("class_a") != F.col("class_b"))).select("a", "b").distinct()

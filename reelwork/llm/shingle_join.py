@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from reelwork.llm.components import components
 from reelwork.llm.slots import maybe_wanted
 from reelwork.llm.text_arrays import code_points, mix, slices, span_hashes, strings, word_spans
-from reelwork.session import shared_dir
+from reelwork.session import checkpointed, shared_dir
 
 SHINGLE = 4
 #: Common shingles of two linked texts in percent of all that either has.
@@ -279,17 +279,17 @@ def keys_of_sets(rows: DataFrame) -> DataFrame:
 
 def shared_buckets(rows: DataFrame, percent: int) -> DataFrame:
     """(key, set_no, chars, n, parts): sets that have a rare shingle in common, in small trees only those with a point of another one near them."""
-    shared = without_repeats(keys_of_sets(rows)).checkpoint()
+    shared = without_repeats(keys_of_sets(rows)).transform(checkpointed)
     small = shared.where("parts = 1").select(F.col("key").alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"), "chars")
-    near = with_near_point(small, points_of(rows), percent).withColumnRenamed("tree", "key").checkpoint()
-    return without_subsets(without_repeats(near).union(shared.where("parts > 1")).checkpoint()).checkpoint()
+    near = with_near_point(small, points_of(rows), percent).withColumnRenamed("tree", "key").transform(checkpointed)
+    return without_subsets(without_repeats(near).union(shared.where("parts > 1")).transform(checkpointed)).transform(checkpointed)
 
 
 def with_texts(members: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
     """(tree, asks, answers, set_no, label, text): the members with the texts of their sets."""
     one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("one")
     named = rows.join(members.select("set_no").distinct(), "set_no", "left_semi").groupBy("set_no").agg(one)
-    wanted = members.join(named, "set_no").select("tree", "asks", "answers", "set_no", "label", F.col("one.doc_id").alias("of"), F.col("one.text_hash").alias("hash")).checkpoint()
+    wanted = members.join(named, "set_no").select("tree", "asks", "answers", "set_no", "label", F.col("one.doc_id").alias("of"), F.col("one.text_hash").alias("hash")).transform(checkpointed)
     own = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     likely = maybe_wanted(own, F.col("text_hash"), wanted, F.col("hash"))
     found = likely.join(wanted, (likely["text_hash"] == wanted["hash"]) & likely["doc_id"].eqNullSafe(wanted["of"]))
@@ -314,7 +314,7 @@ def members_across_parts(buckets: DataFrame, classes: DataFrame, points: DataFra
     sizes = large.groupBy("key", "label").agg(F.count("*").alias("n"))
     most = sizes.groupBy("key").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"))
     mixed = most.where("n > most.n").select("key", F.col("most.label").alias("largest"), F.ceil((F.col("n") - F.col("most.n")) / PART_TEXTS).cast("int").alias("rest_parts"))
-    rows = large.join(mixed, "key").withColumn("hash", F.xxhash64("set_no")).checkpoint()
+    rows = large.join(mixed, "key").withColumn("hash", F.xxhash64("set_no")).transform(checkpointed)
     part, rest = F.pmod("hash", "parts").cast("int"), F.pmod("hash", "rest_parts").cast("int")
     answers = rows.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("rest_parts") - 1)).alias("rest"), F.lit(False).alias("asks"))
     asks = rows.where("label <> largest").select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), rest.alias("rest"), F.lit(True).alias("asks"))
@@ -334,20 +334,20 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)  # sets the folder of checkpoints
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))  # of a fixed size
-    rows = described(docs, frequency, percent).checkpoint()
+    rows = described(docs, frequency, percent).transform(checkpointed)
     buckets = shared_buckets(rows, percent)
     in_parts = not buckets.where("parts > 1").isEmpty()
     part = F.pmod(F.xxhash64("set_no"), "parts")
     within = buckets.select(F.xxhash64("key", part).alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"), "n")
     if in_parts:
-        within = with_near_point(within, points_of(rows), percent).checkpoint()
-    within = with_home(within).checkpoint()
-    links = search_trees(with_texts(within.where("tree = home"), docs, rows), percent).distinct().checkpoint()
-    left = left_to_compare(within, links, points_of(rows), percent).checkpoint()
-    links = links.union(search_trees(with_texts(left, docs, rows), percent)).distinct().checkpoint()
+        within = with_near_point(within, points_of(rows), percent).transform(checkpointed)
+    within = with_home(within).transform(checkpointed)
+    links = search_trees(with_texts(within.where("tree = home"), docs, rows), percent).distinct().transform(checkpointed)
+    left = left_to_compare(within, links, points_of(rows), percent).transform(checkpointed)
+    links = links.union(search_trees(with_texts(left, docs, rows), percent)).distinct().transform(checkpointed)
     if in_parts:
-        across = members_across_parts(buckets, components(links), points_of(rows), percent).checkpoint()
-        links = links.union(search_trees(with_texts(across, docs, rows), percent)).distinct().checkpoint()
+        across = members_across_parts(buckets, components(links), points_of(rows), percent).transform(checkpointed)
+        links = links.union(search_trees(with_texts(across, docs, rows), percent)).distinct().transform(checkpointed)
     found = rows.select("doc_id", "n_shingles", "set_no").join(components(links).withColumnRenamed("id", "set_no"), "set_no", "left")
     found = found.withColumn("class_id", F.when(F.col("n_shingles") > 0, F.coalesce("class_id", "set_no")))
     least = found.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("component_id"))

@@ -1,6 +1,10 @@
 """Text operators as Spark jobs over small made-up documents, odd rows among them."""
 
+import os
 import random
+import subprocess
+import sys
+import tempfile
 
 import pytest
 
@@ -185,3 +189,19 @@ def test_copies_and_repeated_rows_stay_once(spark):
     rows = [(1, prose(1, 40), "en"), (1, prose(1, 40), "en"), (2, prose(1, 40), "en"), (3, prose(3, 40), "en"), (None, prose(4, 40), "en"), (None, prose(4, 40), "en")]
     kept = corpus_pipeline.one_of_each_class(spark, documents(spark, rows), "").collect()
     assert sorted(map(str, (r.doc_id for r in kept))) == ["1", "3", "None"]
+
+
+def test_steps_of_a_job_leave_no_shuffle_files():
+    """In a session of its own, whose scratch folder tells what is left."""
+    script = """
+import os, sys
+from pyspark.sql import SparkSession
+from reelwork.llm.components import components
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "3").config("spark.local.dir", sys.argv[1]).getOrCreate()
+found = components(spark.createDataFrame([(k, k + 1) for k in range(40)], "a long, b long"))
+print("left", sum(name.startswith("shuffle_") for _, _, names in os.walk(sys.argv[1]) for name in names))
+print("classes", found.select("class_id").distinct().collect(), found.count(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None))
+"""
+    env = {k: v for k, v in os.environ.items() if k != "SPARK_LOCAL_DIRS"}
+    run = subprocess.run([sys.executable, "-c", script, tempfile.mkdtemp(prefix="reelwork-test-", dir="/tmp")], env=env, cwd=os.path.dirname(corpus_pipeline.__file__), capture_output=True, text=True, timeout=300)
+    assert "left 0\nclasses [Row(class_id=0)] 41 None" in run.stdout, run.stderr[-2000:]
