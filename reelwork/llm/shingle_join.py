@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from reelwork.llm.components import components
 from reelwork.llm.slots import maybe_wanted
 from reelwork.llm.text_arrays import code_points, mix, slices, span_hashes, strings, word_spans
-from reelwork.session import checkpointed, shared_dir
+from reelwork.session import checkpointed, new_work_dir
 
 SHINGLE = 4
 #: Common shingles of two linked texts in percent of all that either has.
@@ -332,10 +332,14 @@ def shingle_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     doc_id are linked by their own texts only.
     """
     spark = docs.sparkSession
-    shared_dir(spark)  # sets the folder of checkpoints
+    folder = new_work_dir(spark, "rare-shingles")
     frequency = spark.sparkContext.broadcast(shingle_frequencies(docs))  # of a fixed size
-    rows = described(docs, frequency, percent).transform(checkpointed)
-    buckets = shared_buckets(rows, percent)
+    described(docs, frequency, percent).write.parquet(folder)
+    with_keys = spark.read.parquet(folder)
+    rows = with_keys.drop("keys").transform(checkpointed)
+    buckets = shared_buckets(with_keys, percent)
+    # the rare shingles take most of the room and have served their purpose
+    spark.createDataFrame([], with_keys.schema).write.mode("overwrite").parquet(folder)
     in_parts = not buckets.where("parts > 1").isEmpty()
     part = F.pmod(F.xxhash64("set_no"), "parts")
     within = buckets.select(F.xxhash64("key", part).alias("tree"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_no", F.col("set_no").alias("label"), "n")

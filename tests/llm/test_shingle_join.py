@@ -1,5 +1,6 @@
 """Components of similar texts against a comparison of all pairs."""
 
+import glob
 import random
 import re
 
@@ -8,6 +9,7 @@ import pytest
 
 from reelwork.llm import shingle_join
 from reelwork.llm.shingle_join import CountTree, shingle_components
+from reelwork.session import shared_dir
 
 
 def plain_set(text: str | None) -> frozenset:
@@ -80,3 +82,15 @@ def test_rare_shingles_are_sent_once(spark, tmp_path):
     shared = shingle_join.without_repeats(shingle_join.keys_of_sets(spark.read.parquet(path)))
     assert sorted((r.key, r.set_no) for r in shared.collect()) == [(k // 2, k) for k in range(20)]
     assert shared._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange") >= 1
+
+
+def test_rare_shingles_are_not_kept(spark):
+    """They take most of the room of what is written between the steps."""
+    def folders():
+        return set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/rare-shingles-*"))
+
+    before = folders()
+    docs = spark.createDataFrame([(k, f"a b c d e f g h i j k l m n {k // 2}") for k in range(8)], "doc_id long, text string")
+    assert shingle_components(docs).count() == 8
+    (folder,) = folders() - before
+    assert spark.read.parquet(folder).count() == 0
